@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path``; returns the rows written, counted by an
-    observation on the write itself (no second pass)."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
+def overwrite_parquet(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path``."""
+    df.write.mode("overwrite").parquet(path)
 
-    obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"])
+
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a written Parquet table (answered from the file footers)."""
+    return spark.read.parquet(path).count()
 
 
 def append_parquet(df: DataFrame, path: str) -> None:
@@ -43,3 +42,11 @@ def seeded_log(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
 def write_single_csv(df: DataFrame, path: str) -> None:
     """One headered CSV file (for small extracts such as samples)."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
