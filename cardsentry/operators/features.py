@@ -37,6 +37,10 @@ EXTENDED_HORIZONS = {"txns_last_6h": 6 * tf.MICROS_PER_HOUR,
 # Order of a card's rows for "previous row" features: time, id, amount, then
 # arrival time, each ascending with NULL first.
 HISTORY_ORDER = [MICROS, "transaction_id", "transaction_amount", "ingested_at"]
+# Rows equal in that order but not in other columns are further ordered by
+# the remaining staged columns, so results are repeatable.
+HISTORY_TIE_BREAK = ("merchant_name", "merchant_category", "transaction_city", "transaction_state",
+                     "transaction_lat", "transaction_long", "customer_dob", "is_fraud")
 
 _PRIVATE = [CARD_KEY, CARD_NULL, MICROS, BUCKET]
 
@@ -58,7 +62,7 @@ def velocity_counts(staged: DataFrame, horizons: dict[str, int] | None = None) -
 
 
 def _with_history(keyed: DataFrame, carry: dict[str, str] | None = None,
-                  tie_break: tuple[str, ...] = ()) -> DataFrame:
+                  tie_break: tuple[str, ...] = HISTORY_TIE_BREAK) -> DataFrame:
     return timeline.previous_row_context(keyed, HISTORY_ORDER + list(tie_break),
                                          "transaction_amount", carry)
 
@@ -161,10 +165,8 @@ def distance_and_sequence_features(staged: DataFrame) -> DataFrame:
     ``staged`` must keep the raw ``lat``, ``long``, ``merch_lat`` and
     ``merch_long`` columns.
     """
-    # Rows equal in the history order but not in other columns are ordered
-    # by the remaining columns this job returns, so its output is repeatable.
     hist = _with_history(_keyed(staged), carry={"category": "merchant_category"},
-                         tie_break=("merch_lat", "merch_long", "lat", "long", "merchant_category"))
+                         tie_break=HISTORY_TIE_BREAK + ("merch_lat", "merch_long"))
     return hist.select(
         "transaction_id", "customer_id",
         ff.haversine_km(F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long"))

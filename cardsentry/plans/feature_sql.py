@@ -49,6 +49,12 @@ MERCHANT_FRAUD_RATE_SQL = "WITH " + STAGED_CTE + "," + _PROFILE_CTES + """
 SELECT merchant_name, merchant_fraud_rate FROM merchant
 """
 
+# Remaining staged columns ordering rows that tie on time, id, amount and
+# arrival time.
+_TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in (
+    "merchant_name", "merchant_category", "transaction_city", "transaction_state",
+    "transaction_lat", "transaction_long", "customer_dob", "is_fraud"))
+
 _WINDOWS_CTE = """
 win AS (
   SELECT s.*,
@@ -60,12 +66,11 @@ win AS (
     max(transaction_amount) OVER (hist ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
       AS previous_max_amount,
     lag(merchant_category) OVER (PARTITION BY customer_id ORDER BY transaction_timestamp,
-      transaction_id, transaction_amount NULLS FIRST, ingested_at, merch_lat NULLS FIRST,
-      merch_long NULLS FIRST, lat NULLS FIRST, long NULLS FIRST, merchant_category NULLS FIRST)
-      AS previous_category
+      transaction_id, transaction_amount NULLS FIRST, ingested_at NULLS FIRST, """ + _TIE_BREAK + """,
+      merch_lat NULLS FIRST, merch_long NULLS FIRST) AS previous_category
   FROM staged s
   WINDOW hist AS (PARTITION BY customer_id ORDER BY transaction_timestamp, transaction_id,
-                  transaction_amount NULLS FIRST, ingested_at NULLS FIRST))
+                  transaction_amount NULLS FIRST, ingested_at NULLS FIRST, """ + _TIE_BREAK + """))
 """
 
 BUILD_FRAUD_FEATURES_SQL = "WITH " + STAGED_CTE + "," + _PROFILE_CTES + "," + _WINDOWS_CTE + """
