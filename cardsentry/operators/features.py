@@ -122,11 +122,15 @@ def build_fraud_features(staged: DataFrame) -> DataFrame:
     """
     keyed = _keyed(staged)
     hist = _with_history(keyed)
-    with_counts = hist.join(timeline.trailing_counts(keyed, VELOCITY_HORIZONS),
-                            [CARD_KEY, CARD_NULL, MICROS], "left")
+    # Card profiles go onto the narrow per-instant counts first, so the wide
+    # rows are shuffled once to meet both.
+    profile = profiles.customer_profile(staged)
+    card_values = (timeline.trailing_counts(keyed, VELOCITY_HORIZONS)
+                   .join(profile.select(F.col("customer_id").alias(CARD_KEY),
+                                        F.lit(False).alias(CARD_NULL), *profile.columns[1:]),
+                         [CARD_KEY, CARD_NULL], "left"))
     merchants = profiles.merchant_fraud_rate(staged)
-    full = (with_counts
-            .join(profiles.customer_profile(staged), "customer_id", "left")
+    full = (hist.join(card_values, [CARD_KEY, CARD_NULL, MICROS], "left")
             .join(merchants, "merchant_name", "left"))
     ts = F.col("transaction_timestamp")
     prev_ts = _prev_ts()

@@ -62,20 +62,14 @@ def trailing_counts(keyed: DataFrame, horizons: dict[str, int],
     Returns columns _ck, _cn, _us and one bigint column per horizon.
     """
     rows = keyed.select(CARD_KEY, CARD_NULL, MICROS).where(F.col(MICROS).isNotNull())
-    real = rows.select(CARD_KEY, CARD_NULL,
-                       (F.col(MICROS) * 2 + 1).alias("_key"),
-                       F.col(MICROS).alias("_origin"),
-                       F.lit(None).cast("string").alias("_h"),
-                       F.lit(1).alias("_w"))
-    probes = [rows.select(CARD_KEY, CARD_NULL,
-                          ((F.col(MICROS) - F.lit(h_us)) * 2).alias("_key"),
-                          F.col(MICROS).alias("_origin"),
-                          F.lit(name).alias("_h"),
-                          F.lit(0).alias("_w"))
-              for name, h_us in horizons.items()]
-    events = real
-    for p in probes:
-        events = events.unionByName(p)
+    # One scan: each row becomes itself plus one probe per horizon.
+    us = F.col(MICROS)
+    kinds = [F.struct((us * 2 + 1).alias("_key"), F.lit(None).cast("string").alias("_h"),
+                      F.lit(1).alias("_w"))]
+    kinds += [F.struct(((us - F.lit(h_us)) * 2).alias("_key"), F.lit(name).alias("_h"),
+                       F.lit(0).alias("_w")) for name, h_us in horizons.items()]
+    events = (rows.select(CARD_KEY, CARD_NULL, us.alias("_origin"), F.explode(F.array(*kinds)).alias("_e"))
+              .select(CARD_KEY, CARD_NULL, "_origin", "_e._key", "_e._h", "_e._w"))
     events = events.withColumn(BUCKET, F.floor(F.floor(F.col("_key") / 2) / F.lit(bucket_micros)))
 
     within = events.withColumn(

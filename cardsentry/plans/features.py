@@ -34,11 +34,15 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feature table, publish the mart copy, return the table."""
+    """Write the feature table and publish the feature mart over it.
+
+    The mart is identical to the table, so it is published as a view over
+    the written files rather than a second physical copy of every row.
+    """
     path = output_path(spark, FEATURES_TABLE)
     sinks.overwrite_parquet(feature_rows(spark, data_dir), path)
     table = spark.read.parquet(path)
-    sinks.overwrite_parquet(table, output_path(spark, FEATURE_MART))
+    table.createOrReplaceTempView(FEATURES_TABLE)
     table.createOrReplaceTempView(FEATURE_MART)
     return table
 
