@@ -113,23 +113,27 @@ def time_flags(staged: DataFrame) -> DataFrame:
         tf.account_age_days(F.col("_first_ts"), ts).alias("account_age_days"))
 
 
-def build_fraud_features(staged: DataFrame) -> DataFrame:
+def build_fraud_features(staged: DataFrame, profile: DataFrame | None = None,
+                         merchants: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 30-column feature table: whole-history card and merchant profiles,
     trailing velocity counts, previous-row history and calendar flags.
 
     One row per staged row; no self-join: velocity counts are keyed by
     (card, instant) and history columns come from bucketed windows.
+    ``profile`` and ``merchants`` replace the profiles computed from
+    ``staged`` (for example static lookups when scoring arriving rows);
+    ``extra`` names staged columns to carry through after the 30.
     """
     keyed = _keyed(staged)
     hist = _with_history(keyed)
     # Card profiles go onto the narrow per-instant counts first, so the wide
     # rows are shuffled once to meet both.
-    profile = profiles.customer_profile(staged)
+    profile = profile if profile is not None else profiles.customer_profile(staged)
     card_values = (timeline.trailing_counts(keyed, VELOCITY_HORIZONS)
                    .join(profile.select(F.col("customer_id").alias(CARD_KEY),
                                         F.lit(False).alias(CARD_NULL), *profile.columns[1:]),
                          [CARD_KEY, CARD_NULL], "left"))
-    merchants = profiles.merchant_fraud_rate(staged)
+    merchants = merchants if merchants is not None else profiles.merchant_fraud_rate(staged)
     full = (hist.join(card_values, [CARD_KEY, CARD_NULL, MICROS], "left")
             .join(merchants, "merchant_name", "left"))
     ts = F.col("transaction_timestamp")
@@ -156,6 +160,7 @@ def build_fraud_features(staged: DataFrame) -> DataFrame:
         ff.is_new_max_amount(amount, F.col("_prev_max")).alias("is_new_max_amount"),
         tf.is_late_night(ts).alias("is_late_night"),
         tf.account_age_days(F.col("first_transaction_date"), ts).alias("account_age_days"),
+        *extra,
     )
 
 

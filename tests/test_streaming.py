@@ -34,3 +34,24 @@ def test_stream_gate_equals_batch_gate(spark, odd):
     streamed = quality_gate.run(spark, landing, raw.schema).first()
     batch = quality.quality_gate(stage_transactions(raw)).first()
     assert streamed.asDict() == batch.asDict()
+
+
+def test_stream_scores_equal_batch_scores_when_all_rows_arrive_at_once(spark, odd):
+    from cardsentry.operators import datasets as ds
+    from cardsentry.operators import model as mdl
+    from cardsentry.operators import profiles
+    from cardsentry.streaming import scoring
+
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet")
+    staged = stage_transactions(raw, keep=("ingested_at",))
+    features = feat.build_fraud_features(staged)
+    model = mdl.train_classifier(ds.training_split(features, "2020-10-01 00:00:00"), "baseline",
+                                 num_trees=10)
+    landing = deliver(spark, raw, 1)
+    streamed = scoring.run(spark, landing, raw.schema, model, profiles.customer_profile(staged),
+                           profiles.merchant_fraud_rate(staged))
+    batch = mdl.score(model, features).select("transaction_id", "transaction_timestamp",
+                                              "transaction_amount", "fraud_probability")
+    got = streamed.select("transaction_id", "transaction_timestamp", "transaction_amount",
+                          "fraud_probability")
+    assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
