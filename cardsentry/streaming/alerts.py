@@ -1,10 +1,11 @@
 """Critical alerts raised once per transaction as scores arrive.
 
-Per micro-batch: the full model's critical rows (probability at or above
-0.9, so high risk) are reduced to one row per transaction, kept as
-candidates, and those whose transaction is neither in the shipped alert
-ledger nor alerted by an earlier batch are written as this batch's alerts
-(the stream's ledger).  Rescored copies raise no second alert.
+The full model's critical rows (probability at or above 0.9, so high risk)
+that are not in the shipped alert ledger are deduplicated on the
+transaction id with ``dropDuplicates``: the alerted ids live in the
+streaming state store (partitioned by id, saved with the checkpoint), so a
+rescored copy, or a restart, raises no second alert.  Alerts and all
+critical candidates go to exactly-once Parquet file sinks.
 """
 
 from __future__ import annotations
@@ -18,43 +19,43 @@ from cardsentry.streaming import common
 CANDIDATES = "candidates"
 ALERTS = "alerts"
 FULL_MODEL = "FRAUD_MODEL"
+_CANDIDATE_SCHEMA = "trans_num string, fraud_probability double, scored_at timestamp_ntz"
+_ALERT_SCHEMA = _CANDIDATE_SCHEMA + ", alerted_at timestamp_ntz"
 
 
-def handle_batch(root: str, ledger: DataFrame):
-    shipped = ledger.select("trans_num")
+def critical_rows(scores: DataFrame) -> DataFrame:
+    p = F.col("fraud_probability")
+    return (scores.where((F.col("model_name") == FULL_MODEL) & (p >= CRITICAL_FROM)
+                         & (risk_category(p) == "high_risk"))
+            .select("trans_num", "fraud_probability", "scored_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        p = F.col("fraud_probability")
-        critical = (batch.where((F.col("model_name") == FULL_MODEL) & (p >= CRITICAL_FROM)
-                                & (risk_category(p) == "high_risk"))
-                    .groupBy("trans_num").agg(F.max(p).alias("fraud_probability")))
-        common.write_batch(critical, root, CANDIDATES, batch_id)
-        cands = spark.read.parquet(f"{root}/{CANDIDATES}/{common.BATCH}={batch_id}")
-        earlier = common.read_batches(spark, root, ALERTS, before=batch_id)
-        known = shipped if earlier is None else shipped.unionByName(earlier.select("trans_num"))
-        fresh = cands.join(known, "trans_num", "left_anti").withColumn(
-            "alerted_at", F.localtimestamp().cast("timestamp_ntz"))
-        common.write_batch(fresh, root, ALERTS, batch_id)
 
-    return handle
+def alert_stream(scores: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Arriving critical rows never alerted before, one per transaction."""
+    known = ledger.select("trans_num").distinct()
+    return (critical_rows(scores).join(known, "trans_num", "left_anti")
+            .dropDuplicates(["trans_num"])
+            .withColumn("alerted_at", F.localtimestamp().cast("timestamp_ntz")))
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerted transactions with their highest critical probability."""
-    alerts = common.read_batches(spark, root, ALERTS)
-    cands = common.read_batches(spark, root, CANDIDATES)
-    best = cands.groupBy("trans_num").agg(F.max("fraud_probability").alias("fraud_probability"))
-    return alerts.select("trans_num").distinct().join(best, "trans_num", "inner")
+    # Explicit schemas: a sink that has committed no file yet reads as empty.
+    alerts = (spark.read.schema(_ALERT_SCHEMA).parquet(f"{root}/{ALERTS}")
+              .select("trans_num").distinct())
+    best = (spark.read.schema(_CANDIDATE_SCHEMA).parquet(f"{root}/{CANDIDATES}").groupBy("trans_num")
+            .agg(F.max("fraud_probability").alias("fraud_probability")))
+    return alerts.join(best, "trans_num", "inner")
 
 
 def run(spark: SparkSession, landing: str, schema, ledger: DataFrame,
         max_files_per_trigger: int = 1) -> DataFrame:
     root = common.state_root(spark, "alerts", landing)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    scores = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
-    query = (stream.writeStream.foreachBatch(handle_batch(root, ledger))
-             .option("checkpointLocation", common.checkpoint_location(spark, "alerts", landing))
-             .start())
-    common.run_available(query)
+    for name, df in ((CANDIDATES, critical_rows(scores)), (ALERTS, alert_stream(scores, ledger))):
+        query = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
+                 .option("checkpointLocation", common.checkpoint_location(spark, f"alerts_{name}", landing))
+                 .outputMode("append").start())
+        common.run_available(query)
     return current_alerts(spark, root)

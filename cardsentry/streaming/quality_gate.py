@@ -1,9 +1,14 @@
 """The quality gate's counts kept current over arriving raw rows.
 
-Per micro-batch: the batch's row, negative-amount and missing-card counts,
-and the ids not seen in earlier batches, are written under the batch id.
-The current gate sums the per-batch counts; distinct ids are counted once,
-when first seen.
+Two queries over the same arriving rows:
+* per micro-batch row, negative-amount and missing-card counts, written
+  under the batch id (replaced if the batch is replayed);
+* the ids never seen before, found with ``dropDuplicates`` on the id: the
+  seen ids live in the streaming state store, partitioned by id across the
+  cluster and saved with the checkpoint.  Each batch's count of new ids is
+  written under its batch id.
+
+The current gate sums both; distinct ids are counted once, when first seen.
 """
 
 from __future__ import annotations
@@ -14,45 +19,53 @@ from pyspark.sql import functions as F
 from cardsentry.operators.staging import stage_transactions
 from cardsentry.streaming import common
 
-IDS = "ids"
+NEW_IDS = "new_ids"
 COUNTS = "counts"
 
 
-def handle_batch(root: str):
+def _count_rows(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = stage_transactions(batch)
-        ids = staged.select("transaction_id").distinct()
-        seen = common.read_batches(spark, root, IDS, before=batch_id)
-        new_ids = ids if seen is None else ids.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        common.write_batch(new_ids, root, IDS, batch_id)
-        fresh = spark.read.parquet(f"{root}/{IDS}/{common.BATCH}={batch_id}").count()
-        counts = staged.agg(
+        counts = batch.agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(F.col("transaction_amount") < 0).alias("negative_amounts"),
-            F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
-        ).withColumn("new_ids", F.lit(fresh).cast("bigint"))
+            F.count_if(F.col("customer_id").isNull()).alias("null_customers"))
         common.write_batch(counts, root, COUNTS, batch_id)
 
     return handle
 
 
+def _count_new_ids(root: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(batch.agg(F.count(F.lit(1)).alias("new_ids")), root, NEW_IDS, batch_id)
+
+    return handle
+
+
 def current_gate(spark: SparkSession, root: str) -> DataFrame:
     counts = common.read_batches(spark, root, COUNTS)
-    total = counts.agg(
+    ids = common.read_batches(spark, root, NEW_IDS)
+    totals = counts.agg(
         F.coalesce(F.sum("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum("new_ids"), F.lit(0)).cast("bigint").alias("unique_transactions"),
         F.coalesce(F.sum("negative_amounts"), F.lit(0)).cast("bigint").alias("negative_amounts"),
         F.coalesce(F.sum("null_customers"), F.lit(0)).cast("bigint").alias("null_customers"))
-    return total.withColumn("passed", (F.col("negative_amounts") == 0) & (F.col("null_customers") == 0))
+    unique = ids.agg(F.coalesce(F.sum("new_ids"), F.lit(0)).cast("bigint").alias("unique_transactions"))
+    return totals.crossJoin(unique).select(
+        "total_rows", "unique_transactions", "negative_amounts", "null_customers",
+        ((F.col("negative_amounts") == 0) & (F.col("null_customers") == 0)).alias("passed"))
 
 
 def run(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     root = common.state_root(spark, "quality_gate", landing)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
-    query = (stream.writeStream.foreachBatch(handle_batch(root))
-             .option("checkpointLocation", common.checkpoint_location(spark, "quality_gate", landing))
-             .start())
-    common.run_available(query)
+    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+           .parquet(landing))
+    staged = stage_transactions(raw)
+    rows = (staged.writeStream.foreachBatch(_count_rows(root))
+            .option("checkpointLocation", common.checkpoint_location(spark, "quality_gate_rows", landing))
+            .start())
+    common.run_available(rows)
+    ids = (staged.select("transaction_id").dropDuplicates(["transaction_id"])
+           .writeStream.foreachBatch(_count_new_ids(root))
+           .option("checkpointLocation", common.checkpoint_location(spark, "quality_gate_ids", landing))
+           .start())
+    common.run_available(ids)
     return current_gate(spark, root)
