@@ -49,10 +49,9 @@ def current_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run(spark: SparkSession, landing: str, schema, ledger: DataFrame,
-        max_files_per_trigger: int = 1) -> DataFrame:
+        max_files_per_trigger: int | None = None) -> DataFrame:
     root = common.state_root(spark, "alerts", landing)
-    scores = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    scores = common.read_arrivals(spark, landing, schema, max_files_per_trigger)
     for name, df in ((CANDIDATES, critical_rows(scores)), (ALERTS, alert_stream(scores, ledger))):
         query = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
                  .option("checkpointLocation", common.checkpoint_location(spark, f"alerts_{name}", landing))

@@ -54,10 +54,9 @@ def current_gate(spark: SparkSession, root: str) -> DataFrame:
         ((F.col("negative_amounts") == 0) & (F.col("null_customers") == 0)).alias("passed"))
 
 
-def run(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def run(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     root = common.state_root(spark, "quality_gate", landing)
-    raw = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing))
+    raw = common.read_arrivals(spark, landing, schema, max_files_per_trigger)
     staged = stage_transactions(raw)
     rows = (staged.writeStream.foreachBatch(_count_rows(root))
             .option("checkpointLocation", common.checkpoint_location(spark, "quality_gate_rows", landing))

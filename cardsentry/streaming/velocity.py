@@ -71,11 +71,10 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
                       for h in VELOCITY_HORIZONS]))
 
 
-def run(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def run(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over the files in ``landing`` until caught up and
     return the current counts."""
     root = common.state_root(spark, "velocity_counts", landing)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    stream = common.read_arrivals(spark, landing, schema, max_files_per_trigger)
     common.run_available(start(stream, root, common.checkpoint_location(spark, "velocity_counts", landing)))
     return current_counts(spark, root)

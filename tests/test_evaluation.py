@@ -112,3 +112,23 @@ def test_compare_models_lists_models_without_rows(spark):
     rows = ev.compare_models(df).collect()
     assert [r.model_name for r in rows] == [m for m, _, _ in ev.MODELS]
     assert rows[0].tp == 0 and rows[0].precision == 0.0
+
+
+DATASET_QUERIES = ["training_split", "scoring_split", "feature_set_rows", "dataset_profile",
+                   "class_distribution", "feature_distribution_by_label", "empty_predictions_table"]
+
+
+@pytest.mark.parametrize("name", DATASET_QUERIES)
+def test_dataset_jobs_match_reference_sql(spark, odd, name):
+    from cardsentry.plans import datasets, datasets_sql
+
+    result = getattr(datasets, name)(spark, odd)
+    sql = getattr(datasets_sql, name.upper() + "_SQL")
+    assert frames_match(result, duck(odd).sql(sql).df()) == []
+
+
+def test_latest_registered_models_match_reference_sql(spark, sf001):
+    from cardsentry.plans import datasets_sql, modeling
+
+    result = modeling.latest_registered_models(spark, sf001)
+    assert frames_match(result, duck(sf001).sql(datasets_sql.LATEST_REGISTERED_MODELS_SQL).df()) == []

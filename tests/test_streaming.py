@@ -20,18 +20,18 @@ def deliver(spark, df, parts):
 def test_stream_counts_equal_batch_counts(spark, odd):
     raw = spark.read.parquet(f"{odd}/card_txns.parquet")
     landing = deliver(spark, raw, 4)
-    streamed = velocity.run(spark, landing, raw.schema)
+    streamed = velocity.run(spark, landing, raw.schema, max_files_per_trigger=1)
     batch = feat.velocity_counts(stage_transactions(raw, keep=("ingested_at",)))
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
     # A rerun after the stream caught up changes nothing.
-    again = velocity.run(spark, landing, raw.schema)
+    again = velocity.run(spark, landing, raw.schema, max_files_per_trigger=1)
     assert again.exceptAll(streamed).isEmpty()
 
 
 def test_stream_gate_equals_batch_gate(spark, odd):
     raw = spark.read.parquet(f"{odd}/card_txns.parquet")
     landing = deliver(spark, raw, 3)
-    streamed = quality_gate.run(spark, landing, raw.schema).first()
+    streamed = quality_gate.run(spark, landing, raw.schema, max_files_per_trigger=1).first()
     batch = quality.quality_gate(stage_transactions(raw)).first()
     assert streamed.asDict() == batch.asDict()
 
