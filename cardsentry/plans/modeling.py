@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -132,7 +133,8 @@ def train_feature_set_experiments(spark: SparkSession, data_dir: str,
 
 def _experiment_rows(spark: SparkSession, clock: dt.datetime, n: int, rate) -> DataFrame:
     stamp = clock.strftime("%Y%m%d_%H%M%S")
-    rows = [(f"exp_{stamp}_{fs}", clock, name, fs, count, n, rate, None)
+    run = uuid.uuid4().hex[:8]
+    rows = [(f"exp_{stamp}_{run}_{fs}", clock, name, fs, count, n, rate, None)
             for fs, (name, count) in ds.EXPERIMENTS.items()]
     return spark.createDataFrame(rows, "experiment_id string, experiment_date timestamp_ntz, "
                                        "model_name string, feature_set string, num_features int, "
@@ -198,10 +200,13 @@ def rolling_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         sinks.overwrite_parquet(scored.select("actual_fraud", "fraud_probability", "predicted_fraud"), path)
         scored = spark.read.parquet(path).withColumn("model_name", F.lit("fold"))
         cm = ev.confusion_matrix(scored).first()
-        mets = ev.classification_metrics(scored).first()
         aucs = ev.roc_auc(scored).first()
-        rows.append((start, n_train, cm["tp"] + cm["fp"] + cm["fn"] + cm["tn"], cm["tp"] + cm["fn"],
-                     aucs["auc"], mets["precision"], mets["recall"], mets["f1"]))
+        tp, fp, fn = cm["tp"], cm["fp"], cm["fn"]
+        precision = tp / (tp + fp) if tp + fp else None
+        recall = tp / (tp + fn) if tp + fn else None
+        f1 = (2 * precision * recall / (precision + recall)
+              if precision is not None and recall is not None and precision + recall else None)
+        rows.append((start, n_train, tp + fp + fn + cm["tn"], tp + fn, aucs["auc"], precision, recall, f1))
     return spark.createDataFrame(rows, "fold_cutoff date, train_rows bigint, test_rows bigint, "
                                        "test_frauds bigint, auc double, precision double, "
                                        "recall double, f1 double")
