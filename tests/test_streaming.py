@@ -55,3 +55,30 @@ def test_stream_scores_equal_batch_scores_when_all_rows_arrive_at_once(spark, od
     got = streamed.select("transaction_id", "transaction_timestamp", "transaction_amount",
                           "fraud_probability")
     assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+
+
+def test_stream_scores_with_carried_history_equal_batch_scores(spark, odd):
+    """Files delivered in time order (no late rows): every row's history has
+    arrived before it, so arrival-time features equal whole-table features,
+    including previous-row values carried from beyond the 7-day look-back."""
+    from cardsentry.operators import datasets as ds
+    from cardsentry.operators import model as mdl
+    from cardsentry.operators import profiles
+    from cardsentry.streaming import scoring
+
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet").where(F.col("trans_date_trans_time").isNotNull())
+    staged = stage_transactions(raw, keep=("ingested_at",))
+    features = feat.build_fraud_features(staged)
+    model = mdl.train_classifier(ds.training_split(features, "2020-10-01 00:00:00"), "full_features",
+                                 num_trees=10)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for lo, hi in (("2019-01-01", "2019-09-01"), ("2019-09-01", "2020-06-01"), ("2020-06-01", "2021-01-01")):
+        raw.where((F.col("trans_date_trans_time") >= lo) & (F.col("trans_date_trans_time") < hi)) \
+           .coalesce(1).write.mode("append").parquet(landing)
+    streamed = scoring.run(spark, landing, raw.schema, model, profiles.customer_profile(staged),
+                           profiles.merchant_fraud_rate(staged), max_files_per_trigger=1)
+    cols = ["transaction_id", "transaction_timestamp", "transaction_amount", "fraud_probability"]
+    batch = mdl.score(model, features).select(*cols)
+    got = streamed.select(*cols)
+    assert streamed.select("scored_batch").distinct().count() == 3
+    assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
