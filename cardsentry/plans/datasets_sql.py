@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-set and registry jobs."""
+"""Independent SQL statements (DuckDB dialect) for the data-set and registry jobs."""
 
 from cardsentry.operators.datasets import DISTRIBUTION_FEATURES, FEATURE_SETS
 from cardsentry.plans.feature_sql import BUILD_FRAUD_FEATURES_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the evaluation jobs; tests compare the
+"""Independent SQL statements (DuckDB dialect) for the evaluation jobs; tests compare the
 jobs with it.  Tables are views named as in the data folder."""
 
 _COUNTS = """

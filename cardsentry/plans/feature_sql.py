@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging and feature jobs, used by
+"""Independent SQL statements (DuckDB dialect) for the staging and feature jobs, used by
 the tests as an independent statement of each result.  Tables are views
 named as in the data folder."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs."""
+"""Independent SQL statements (DuckDB dialect) for the data-quality jobs."""
 
 from cardsentry.plans.feature_sql import STAGED_CTE
 

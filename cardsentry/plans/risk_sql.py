@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the risk and alert jobs; tests compare
+"""Independent SQL statements (DuckDB dialect) for the risk and alert jobs; tests compare
 the jobs with it."""
 
 from cardsentry.plans.evaluation_sql import _DETAILS_CTE

@@ -2,13 +2,14 @@
 
 Jobs never invent machine-local folders.  Tables written by the plans go under
 ``spark.cardsentry.output.dir`` when it is set, otherwise under the session's
-``spark.sql.warehouse.dir``.  Lineage is cut with ``DataFrame.checkpoint`` in
-the shared folder named by ``spark.checkpoint.dir``.
+``spark.sql.warehouse.dir``; multi-stage jobs cut lineage by writing a table
+there and reading it back.  Streaming progress lives in the shared folder
+named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.cardsentry.output.dir"
 
@@ -66,8 +67,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

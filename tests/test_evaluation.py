@@ -33,7 +33,7 @@ EVAL_QUERIES = [
 
 @pytest.mark.parametrize("name,module,sql", EVAL_QUERIES, ids=[n for n, _, _ in EVAL_QUERIES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_evaluation_jobs_match_reference_sql(spark, request, which, name, module, sql):
+def test_evaluation_jobs_match_sql_statement(spark, request, which, name, module, sql):
     data_dir = request.getfixturevalue(which)
     result = getattr(module, name)(spark, data_dir)
     assert frames_match(result, duck(data_dir).sql(sql).df()) == []
@@ -119,7 +119,7 @@ DATASET_QUERIES = ["training_split", "scoring_split", "feature_set_rows", "datas
 
 
 @pytest.mark.parametrize("name", DATASET_QUERIES)
-def test_dataset_jobs_match_reference_sql(spark, odd, name):
+def test_dataset_jobs_match_sql_statement(spark, odd, name):
     from cardsentry.plans import datasets, datasets_sql
 
     result = getattr(datasets, name)(spark, odd)
@@ -127,7 +127,7 @@ def test_dataset_jobs_match_reference_sql(spark, odd, name):
     assert frames_match(result, duck(odd).sql(sql).df()) == []
 
 
-def test_latest_registered_models_match_reference_sql(spark, sf001):
+def test_latest_registered_models_match_sql_statement(spark, sf001):
     from cardsentry.plans import datasets_sql, modeling
 
     result = modeling.latest_registered_models(spark, sf001)

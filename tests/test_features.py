@@ -127,7 +127,7 @@ FEATURE_QUERIES = [
 
 @pytest.mark.parametrize("name,sql", FEATURE_QUERIES, ids=[n for n, _ in FEATURE_QUERIES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_feature_jobs_match_reference_sql(spark, request, which, name, sql):
+def test_feature_jobs_match_sql_statement(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     result = getattr(jobs, name)(spark, data_dir)
     assert frames_match(result, duck(data_dir).sql(sql).df()) == []

@@ -73,5 +73,5 @@ QUALITY_QUERIES = [
 
 
 @pytest.mark.parametrize("name,sql", QUALITY_QUERIES, ids=[n for n, _ in QUALITY_QUERIES])
-def test_quality_jobs_match_reference_sql(spark, odd, name, sql):
+def test_quality_jobs_match_sql_statement(spark, odd, name, sql):
     assert frames_match(getattr(jobs, name)(spark, odd), duck(odd).sql(sql).df()) == []
