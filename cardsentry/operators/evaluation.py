@@ -204,6 +204,19 @@ def metrics_by_month(scored: DataFrame) -> DataFrame:
     return out.withColumn("f1_change", F.when(dated, F.col("f1") - prev_f1))
 
 
+def metrics_by_category(scored: DataFrame) -> DataFrame:
+    """Confusion counts and metrics per model and merchant category of the
+    transaction (case and outer spaces folded; NULL when unknown), to find
+    the segments where a model misses fraud or over-alerts."""
+    category = F.lower(F.trim(F.col("merchant_category")))
+    cm = (scored.groupBy("model_name", category.alias("merchant_category"))
+          .agg(F.count(F.lit(1)).alias("n_rows"),
+               *m.confusion_counts(F.col("actual_fraud"), F.col("predicted_fraud"))))
+    mets = m.metric_columns(names=("precision", "recall", "f1"))
+    return cm.select("model_name", "merchant_category", "n_rows", "tp", "fp", "fn", "tn",
+                     *[v.alias(k) for k, v in mets.items()])
+
+
 def performance_drops(monthly: DataFrame, drop: float = 0.05) -> DataFrame:
     return (monthly.where(F.col("f1_change") < -drop)
             .select("model_name", "month", "f1", "f1_change"))

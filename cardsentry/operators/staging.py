@@ -40,17 +40,18 @@ def stage_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def latest_details(raw: DataFrame) -> DataFrame:
-    """One row per trans_num with the card, time and amount of its most recent
-    version: latest ``ingested_at``, then the largest amount (NULL lowest).
+    """One row per trans_num with the card, time, amount and category of its
+    most recent version: latest ``ingested_at``, then the largest amount (NULL lowest).
 
     A partial aggregate: each task reduces its rows per id before the shuffle.
     """
     pick = F.max_by(
         F.struct(F.col("cc_num").alias("customer_id"),
                  F.col("trans_date_trans_time").alias("transaction_timestamp"),
-                 F.col("amt").alias("transaction_amount")),
+                 F.col("amt").alias("transaction_amount"),
+                 F.col("category").alias("merchant_category")),
         F.struct(F.col("ingested_at"), F.col("amt")))
     return (raw.where(F.col("trans_num").isNotNull())
             .groupBy("trans_num").agg(pick.alias("_d"))
             .select("trans_num", "_d.customer_id", "_d.transaction_timestamp",
-                    "_d.transaction_amount"))
+                    "_d.transaction_amount", "_d.merchant_category"))

@@ -102,6 +102,10 @@ def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.metrics_by_month(scores_with_details(spark, data_dir))
 
 
+def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.metrics_by_category(scores_with_details(spark, data_dir))
+
+
 def performance_drop_alerts(spark: SparkSession, data_dir: str, drop: float = 0.05) -> DataFrame:
     """Months where a model's F1 fell by more than ``drop``; one alert
     message per month is written to the outbox."""

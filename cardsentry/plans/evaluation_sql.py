@@ -135,7 +135,7 @@ FROM model_scores WHERE model_name = 'FRAUD_MODEL' GROUP BY actual_fraud
 _DETAILS_CTE = """
 details AS (
   SELECT trans_num, cc_num AS customer_id, trans_date_trans_time AS transaction_timestamp,
-         amt AS transaction_amount FROM (
+         amt AS transaction_amount, category AS merchant_category FROM (
     SELECT *, row_number() OVER (PARTITION BY trans_num
                                  ORDER BY ingested_at DESC, amt DESC NULLS LAST) AS rk
     FROM card_txns WHERE trans_num IS NOT NULL) WHERE rk = 1)
@@ -191,3 +191,15 @@ SELECT trans_num, model_name, predicted_class, actual_fraud,
   round(fraud_probability * 100, 2) AS probability_pct
 FROM p
 """
+
+METRICS_BY_CATEGORY_SQL = f"""
+WITH {_DETAILS_CTE},
+s AS (SELECT m.*, lower(trim(d.merchant_category)) AS merchant_category
+      FROM model_scores m LEFT JOIN details d USING (trans_num)),
+c AS (SELECT model_name, merchant_category, count(*) AS n_rows, {_COUNTS}
+      FROM s GROUP BY model_name, merchant_category),
+r AS (SELECT *, tp::DOUBLE / nullif(tp + fp, 0) AS p, tp::DOUBLE / nullif(tp + fn, 0) AS r FROM c)
+SELECT model_name, merchant_category, n_rows, tp, fp, fn, tn, round(p, 4) AS precision,
+       round(r, 4) AS recall, round(2 * p * r / nullif(p + r, 0), 4) AS f1
+FROM r
+"""

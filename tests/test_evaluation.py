@@ -19,6 +19,7 @@ EVAL_QUERIES = [
     ("roc_auc", jobs, evaluation_sql.ROC_AUC_SQL),
     ("score_distribution", jobs, evaluation_sql.SCORE_DISTRIBUTION_SQL),
     ("metrics_by_month", jobs, evaluation_sql.METRICS_BY_MONTH_SQL),
+    ("metrics_by_category", jobs, evaluation_sql.METRICS_BY_CATEGORY_SQL),
     ("performance_drop_alerts", jobs, evaluation_sql.PERFORMANCE_DROP_ALERTS_SQL),
     ("parse_prediction_objects", jobs, evaluation_sql.PARSE_PREDICTION_OBJECTS_SQL),
     ("label_outcomes", jobs, evaluation_sql.LABEL_OUTCOMES_SQL),
