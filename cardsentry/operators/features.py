@@ -45,7 +45,7 @@ HISTORY_TIE_BREAK = ("merchant_name", "merchant_category", "transaction_city", "
 _PRIVATE = [CARD_KEY, CARD_NULL, MICROS, BUCKET]
 
 
-def _keyed(staged: DataFrame, bucket_micros: int = tf.MICROS_PER_HOUR) -> DataFrame:
+def _keyed(staged: DataFrame, bucket_micros: int | None = None) -> DataFrame:
     return timeline.with_card_keys(staged, "customer_id", "transaction_timestamp", bucket_micros)
 
 

@@ -17,7 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions.timefns import MICROS_PER_HOUR, epoch_micros
+from cardsentry.functions.timefns import MICROS_PER_MINUTE, epoch_micros
+
+# Session setting for the bucket width in minutes (default one hour).  A card
+# holding an extreme share of rows is split finer with a smaller width; the
+# per-card summary then has more rows (one per bucket of the data's span).
+BUCKET_MINUTES_KEY = "spark.cardsentry.timeline.bucketMinutes"
+DEFAULT_BUCKET_MINUTES = 60
 
 CARD_KEY = "_ck"
 CARD_NULL = "_cn"
@@ -25,9 +31,18 @@ BUCKET = "_bucket"
 MICROS = "_us"
 
 
+def bucket_width(spark) -> int:
+    """Bucket width in microseconds from the session setting."""
+    minutes = int(spark.conf.get(BUCKET_MINUTES_KEY, str(DEFAULT_BUCKET_MINUTES)))
+    if minutes <= 0:
+        raise ValueError(f"{BUCKET_MINUTES_KEY} must be positive")
+    return minutes * MICROS_PER_MINUTE
+
+
 def with_card_keys(df: DataFrame, card: str, ts: str,
-                   bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                   bucket_micros: int | None = None) -> DataFrame:
     """Add the card key, NULL flag, epoch micros and time bucket columns."""
+    bucket_micros = bucket_micros or bucket_width(df.sparkSession)
     us = epoch_micros(F.col(ts))
     return df.withColumns({
         CARD_KEY: F.coalesce(F.col(card), F.lit(0).cast(df.schema[card].dataType)),
@@ -46,7 +61,7 @@ def _card_bucket_window() -> Window:
 
 
 def trailing_counts(keyed: DataFrame, horizons: dict[str, int],
-                    bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                    bucket_micros: int | None = None) -> DataFrame:
     """For each distinct (card, instant) of ``keyed``, how many of the card's
     rows have a time in [instant - H, instant], minus one, for each horizon H
     (name -> microseconds).  Both ends are inclusive, so rows at the same
@@ -61,6 +76,7 @@ def trailing_counts(keyed: DataFrame, horizons: dict[str, int],
 
     Returns columns _ck, _cn, _us and one bigint column per horizon.
     """
+    bucket_micros = bucket_micros or bucket_width(keyed.sparkSession)
     rows = keyed.select(CARD_KEY, CARD_NULL, MICROS).where(F.col(MICROS).isNotNull())
     # One scan: each row becomes itself plus one probe per horizon.
     us = F.col(MICROS)

@@ -131,3 +131,20 @@ def test_feature_jobs_match_sql_statement(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     result = getattr(jobs, name)(spark, data_dir)
     assert frames_match(result, duck(data_dir).sql(sql).df()) == []
+
+
+def test_bucket_width_does_not_change_results(spark, odd):
+    from cardsentry.operators.timeline import BUCKET_MINUTES_KEY
+
+    staged = jobs.staged_rows(spark, odd)
+    hourly = feat.build_fraud_features(staged).collect()
+    spark.conf.set(BUCKET_MINUTES_KEY, "7")
+    try:
+        fine = feat.build_fraud_features(staged).collect()
+        pit_fine = feat.point_in_time_features(staged, "2020-10-01 00:00:00").collect()
+    finally:
+        spark.conf.unset(BUCKET_MINUTES_KEY)
+    pit_hourly = feat.point_in_time_features(staged, "2020-10-01 00:00:00").collect()
+    key = lambda r: repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
+    assert sorted(map(key, hourly)) == sorted(map(key, fine))
+    assert sorted(map(key, pit_hourly)) == sorted(map(key, pit_fine))
