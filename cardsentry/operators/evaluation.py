@@ -109,7 +109,7 @@ def threshold_sweep(scores: DataFrame, thresholds: list[float] | None = None) ->
         "model_name", "threshold",
         *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn")],
         (F.col("tp") + F.col("fp")).cast("bigint").alias("flagged"),
-        *[v.alias(k) for k, v in mets.items()])
+        *[v.alias(k) for k, v in mets.items()]).orderBy("model_name", "threshold")
 
 
 def best_threshold(sweep: DataFrame, model_name: str | DataFrame) -> DataFrame:
@@ -174,7 +174,8 @@ def score_distribution(scores: DataFrame) -> DataFrame:
                         {"q1": 0.25, "median_prob": 0.5, "q3": 0.75})
     q = q.withColumnRenamed("actual_fraud", "_label")
     return (groups.join(q, F.col("actual_fraud").eqNullSafe(F.col("_label")), "left")
-            .select("actual_fraud", "min_prob", "q1", "median_prob", "q3", "max_prob", "avg_prob"))
+            .select("actual_fraud", "min_prob", "q1", "median_prob", "q3", "max_prob", "avg_prob")
+            .orderBy("actual_fraud"))
 
 
 def score_quantiles_approx(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -231,7 +232,8 @@ def risk_category_summary(tiered: DataFrame) -> DataFrame:
                  F.count_if(F.col("predicted_fraud") == 1).alias("predicted_frauds"),
                  F.avg(p).alias("avg_probability"))
             .withColumn("actual_fraud_rate_pct",
-                        F.round(F.col("actual_frauds") * 100.0 / F.col("total_transactions"), 2)))
+                        F.round(F.col("actual_frauds") * 100.0 / F.col("total_transactions"), 2))
+            .orderBy("risk_category"))
 
 
 def label_outcomes(parsed: DataFrame) -> DataFrame:
