@@ -31,13 +31,27 @@ def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun after a stop leave the same table.
     """
     configure(spark)
-    lines = read_table(spark, data_dir, "txn_files")
+    return load_lines(spark, read_table(spark, data_dir, "txn_files"))
+
+
+def load_delivered_files(spark: SparkSession, files_path: str) -> DataFrame:
+    """As ``load_transactions_csv``, for CSV files in storage (a folder or
+    glob of delivered files)."""
+    configure(spark)
+    return load_lines(spark, csv_files.read_delivered_files(spark, files_path))
+
+
+def load_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Load (file_name, line_no, line) rows into the raw table."""
     report_path = output_path(spark, "csv_file_checks")
     sinks.overwrite_parquet(csv_files.required_columns_report(lines), report_path)
     rejected = spark.read.parquet(report_path).where(~F.col("passed"))
     n_rejected = rejected.count()
     if n_rejected:
-        log.warning("%d delivered files rejected for missing columns; see %s", n_rejected, report_path)
+        log.warning("%d delivered files rejected for missing columns; full list in %s",
+                    n_rejected, report_path)
+        for row in rejected.orderBy("file_name").limit(20).collect():
+            log.warning("rejected %s: missing %s", row["file_name"], ", ".join(row["missing"]))
     path = output_path(spark, RAW_TABLE)
     sinks.overwrite_parquet(csv_files.parse_transactions(lines), path)
     table = spark.read.parquet(path)

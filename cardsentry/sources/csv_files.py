@@ -83,3 +83,21 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
         raw = F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
         cols.append(_typed(raw, field.dataType).alias(field.name))
     return joined.select(*cols)
+
+
+def read_delivered_files(spark, path: str) -> DataFrame:
+    """Delivered CSV files in storage as (file_name, line_no, line) rows.
+
+    Each file is read whole by one task (``wholetext``) so its lines can be
+    numbered; delivered files are small batches.  The result feeds
+    ``required_columns_report`` and ``parse_transactions`` like the stored
+    line table does.
+    """
+    files = spark.read.text(path, wholetext=True)
+    parts = F.split(F.col("value"), "\n")
+    lines = files.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.size(parts).alias("_n"), F.posexplode(parts).alias("_pos", "line"))
+    # A final newline ends the last line; it does not start an empty one.
+    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

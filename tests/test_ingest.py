@@ -89,3 +89,16 @@ def test_sample_is_repeatable_and_exact_size(spark, sf001):
     b = sample_rows(df.repartition(5), 100, 42).collect()
     assert len(a) == 100 and sorted(map(repr, a)) == sorted(map(repr, b))
     assert len(sample_rows(df.limit(30), 100, 42).collect()) == 30
+
+
+def test_files_in_storage_read_like_stored_lines(spark, tmp_path):
+    by_file = {}
+    for f, n, line in made_up_lines():
+        by_file.setdefault(f, []).append(line)
+    for f, lines in by_file.items():
+        (tmp_path / f).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    read = csv_files.read_delivered_files(spark, str(tmp_path))
+    got = sorted(tuple(r) for r in read.collect())
+    assert got == sorted(made_up_lines())
+    rows = sorted((tuple(r) for r in csv_files.parse_transactions(read).collect()), key=repr)
+    assert rows == brute_force(made_up_lines())
