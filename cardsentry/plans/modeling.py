@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cardsentry.operators import datasets as ds
 from cardsentry.operators import evaluation as ev
 from cardsentry.operators import model as mdl
-from cardsentry.operators import scoring
-from cardsentry.plans.common import CUTOFF
+from cardsentry.operators import quality, scoring
+from cardsentry.plans.common import CUTOFF, staged_rows
+from cardsentry.plans.evaluation import full_model_scores
 from cardsentry.plans.features import build_fraud_features
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
@@ -230,8 +231,6 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str,
                                 clock: dt.datetime | None = None) -> DataFrame:
     """Evaluate the full model's stored test scores and append a new
     registry version."""
-    from cardsentry.plans.evaluation import full_model_scores
-
     features = _features(spark, data_dir)
     train = ds.training_split(features, CUTOFF)
     row = _registry_row(spark, train, full_model_scores(spark, data_dir), clock or _now())
@@ -256,9 +255,6 @@ def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, build features, gate, test the columns, score the test period
     with the existing full model, write predictions and return the alert
     candidates.  A failed gate stops the run before scoring (no output)."""
-    from cardsentry.operators import quality
-    from cardsentry.plans.common import staged_rows
-
     staged = staged_rows(spark, data_dir, keep=())
     sinks.overwrite_parquet(quality.data_tests(staged), output_path(spark, "data_test_results"))
     gate = quality.quality_gate(staged).first().asDict()

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions.timefns import MICROS_PER_DAY
 from cardsentry.operators import timeline
 from cardsentry.operators.features import VELOCITY_HORIZONS
 from cardsentry.operators.staging import stage_transactions
@@ -53,7 +52,7 @@ def handle_batch(root: str):
     return handle
 
 
-def start(raw_stream: DataFrame, root: str, checkpoint: str, trigger_files: int | None = None):
+def start(raw_stream: DataFrame, root: str, checkpoint: str):
     """Start the stream over ``raw_stream`` (raw transaction rows)."""
     return (raw_stream.writeStream.foreachBatch(handle_batch(root))
             .option("checkpointLocation", checkpoint).start())

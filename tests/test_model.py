@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cardsentry.operators import datasets as ds
 from cardsentry.operators import model as mdl
