@@ -14,6 +14,7 @@ import inspect
 from cardsentry import plans
 from cardsentry.plans import datasets, evaluation, features, ingest, modeling, quality, risk
 from cardsentry.session import OUTPUT_DIR_KEY, build_session, output_path
+from cardsentry.sources import sinks
 
 _MODULES = (features, datasets, quality, ingest, evaluation, risk, modeling)
 
@@ -43,8 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         spark.conf.set(OUTPUT_DIR_KEY, args.output)
     result = available[args.job](spark, args.data_dir)
-    path = output_path(spark, f"results/{args.job}")
-    result.write.mode("overwrite").parquet(path)
+    path = sinks.publish(result, output_path(spark, f"results/{args.job}"))
     spark.read.parquet(path).show(args.show, truncate=False)
 
 

@@ -52,6 +52,4 @@ def feature_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFra
 def empty_predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the predictions table with a typed, empty one."""
     empty = empty_predictions(feature_rows(spark, data_dir).select(*FEATURE_COLUMNS))
-    path = output_path(spark, "fct_fraud_predictions")
-    sinks.overwrite_parquet(empty, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(sinks.publish(empty, output_path(spark, "fct_fraud_predictions")))

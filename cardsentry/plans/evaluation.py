@@ -61,7 +61,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pick the winners and sweep cutoffs for the F1 winner."""
     scores = _scores(spark, data_dir)
     for name, _, _ in ev.MODELS:
-        sinks.overwrite_parquet(scores.where(F.col("model_name") == name)
+        sinks.publish(scores.where(F.col("model_name") == name)
                                 .select("trans_num", "actual_fraud", "predicted_fraud",
                                         "fraud_probability"),
                                 output_path(spark, f"predictions_{name.lower()}"))
@@ -115,7 +115,7 @@ def performance_drop_alerts(spark: SparkSession, data_dir: str, drop: float = 0.
         F.to_json(F.struct(F.lit("performance_drop").alias("kind"), "model_name",
                            F.col("month").cast("string").alias("month"),
                            "f1", "f1_change")).alias("message"))
-    sinks.overwrite_parquet(messages, output_path(spark, "performance_alert_outbox"))
+    sinks.append_parquet(messages, output_path(spark, "performance_alert_outbox"))
     return drops
 
 

@@ -39,9 +39,8 @@ def build_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The mart is identical to the table, so it is published as a view over
     the written files rather than a second physical copy of every row.
     """
-    path = output_path(spark, FEATURES_TABLE)
-    sinks.overwrite_parquet(feature_rows(spark, data_dir), path)
-    table = spark.read.parquet(path)
+    version = sinks.publish(feature_rows(spark, data_dir), output_path(spark, FEATURES_TABLE))
+    table = spark.read.parquet(version)
     table.createOrReplaceTempView(FEATURES_TABLE)
     table.createOrReplaceTempView(FEATURE_MART)
     return table

@@ -43,8 +43,8 @@ def load_delivered_files(spark: SparkSession, files_path: str) -> DataFrame:
 
 def load_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Load (file_name, line_no, line) rows into the raw table."""
-    report_path = output_path(spark, "csv_file_checks")
-    sinks.overwrite_parquet(csv_files.required_columns_report(lines), report_path)
+    report_path = sinks.publish(csv_files.required_columns_report(lines),
+                                output_path(spark, "csv_file_checks"))
     rejected = spark.read.parquet(report_path).where(~F.col("passed"))
     n_rejected = rejected.count()
     if n_rejected:
@@ -52,8 +52,7 @@ def load_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
                     n_rejected, report_path)
         for row in rejected.orderBy("file_name").limit(20).collect():
             log.warning("rejected %s: missing %s", row["file_name"], ", ".join(row["missing"]))
-    path = output_path(spark, RAW_TABLE)
-    sinks.overwrite_parquet(csv_files.parse_transactions(lines), path)
+    path = sinks.publish(csv_files.parse_transactions(lines), output_path(spark, RAW_TABLE))
     table = spark.read.parquet(path)
     log.info("loaded %d rows into %s", sinks.written_rows(spark, path), path)
     sinks.write_single_csv(sample_rows(table), output_path(spark, f"{RAW_TABLE}_sample_csv"))
@@ -73,8 +72,6 @@ def sample_transactions(spark: SparkSession, data_dir: str, n: int = 100, seed:
     """Sample raw transaction rows and write them as one headered CSV."""
     configure(spark)
     sample = sample_rows(card_txns(spark, data_dir), n, seed)
-    path = output_path(spark, "card_txns_sample")
-    sinks.overwrite_parquet(sample, path)
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(sinks.publish(sample, output_path(spark, "card_txns_sample")))
     sinks.write_single_csv(table, output_path(spark, "card_txns_sample_csv"))
     return table

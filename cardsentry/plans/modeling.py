@@ -62,8 +62,8 @@ def _fit_full(spark: SparkSession, data_dir: str, train: DataFrame) -> PipelineM
 
 def full_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved full model for this data folder, trained first if absent."""
-    path = _model_path(spark, data_dir, "FRAUD_MODEL")
-    if sinks.path_exists(spark, path):
+    path = sinks.latest_version(spark, _model_path(spark, data_dir, "FRAUD_MODEL"))
+    if path is not None:
         return mdl.load(path)
     train, _ = _split(spark, data_dir)
     return _fit_full(spark, data_dir, train)
@@ -100,9 +100,8 @@ def train_fraud_model(spark: SparkSession, data_dir: str, clock: dt.datetime | N
     train, test = _split(spark, data_dir)
     model = _fit_full(spark, data_dir, train)
     scored = mdl.score(model, test)
-    path = output_path(spark, "full_model_test_scores")
-    sinks.overwrite_parquet(scored.select("transaction_id", "actual_fraud", "fraud_probability",
-                                          "predicted_fraud"), path)
+    path = sinks.publish(scored.select("transaction_id", "actual_fraud", "fraud_probability",
+                                       "predicted_fraud"), output_path(spark, "full_model_test_scores"))
     scores = spark.read.parquet(path)
     sinks.append_parquet(_registry_row(spark, train, scores, clock or _now()),
                          _registry(spark, data_dir))
@@ -164,9 +163,7 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test rows with the full model into the predictions table."""
     _, test = _split(spark, data_dir)
     table = scoring.predictions_table(mdl.score(full_model(spark, data_dir), test))
-    path = output_path(spark, PREDICTIONS)
-    sinks.overwrite_parquet(table, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(sinks.publish(table, output_path(spark, PREDICTIONS)))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
@@ -197,8 +194,8 @@ def rolling_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         n_train = train.count()
         model = mdl.train_classifier(train, FULL_SET, seed=SEED)
         scored = mdl.score(model, test).withColumnRenamed("is_fraud", "actual_fraud")
-        path = output_path(spark, f"fold_scores_{start:%Y%m}")
-        sinks.overwrite_parquet(scored.select("actual_fraud", "fraud_probability", "predicted_fraud"), path)
+        path = sinks.publish(scored.select("actual_fraud", "fraud_probability", "predicted_fraud"),
+                             output_path(spark, f"fold_scores_{start:%Y%m}"))
         scored = spark.read.parquet(path).withColumn("model_name", F.lit("fold"))
         cm = ev.confusion_matrix(scored).first()
         aucs = ev.roc_auc(scored).first()
@@ -234,9 +231,7 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str,
     features = _features(spark, data_dir)
     train = ds.training_split(features, CUTOFF)
     row = _registry_row(spark, train, full_model_scores(spark, data_dir), clock or _now())
-    path = output_path(spark, "registered_version")
-    sinks.overwrite_parquet(row, path)
-    written = spark.read.parquet(path)
+    written = spark.read.parquet(sinks.publish(row, output_path(spark, "registered_version")))
     sinks.append_parquet(written, _registry(spark, data_dir))
     return written
 
@@ -256,14 +251,13 @@ def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     with the existing full model, write predictions and return the alert
     candidates.  A failed gate stops the run before scoring (no output)."""
     staged = staged_rows(spark, data_dir, keep=())
-    sinks.overwrite_parquet(quality.data_tests(staged), output_path(spark, "data_test_results"))
+    sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
     gate = quality.quality_gate(staged).first().asDict()
     status = "gate_failed" if not gate["passed"] else "scored"
     if gate["passed"]:
         test = ds.scoring_split(_features(spark, data_dir), CUTOFF)
         table = scoring.predictions_table(mdl.score(full_model(spark, data_dir), test))
-        path = output_path(spark, PREDICTIONS)
-        sinks.overwrite_parquet(table, path)
+        path = sinks.publish(table, output_path(spark, PREDICTIONS))
         result = scoring.alert_candidates(spark.read.parquet(path))
     else:
         result = scoring.alert_candidates(scoring.empty_predictions(staged))

@@ -33,9 +33,7 @@ def quality_gate_approx(spark: SparkSession, data_dir: str, enforce: bool = Fals
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column tests; failures are reported (and written), never raised."""
     results = q.data_tests(_staged(spark, data_dir))
-    path = output_path(spark, "data_test_results")
-    sinks.overwrite_parquet(results, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(sinks.publish(results, output_path(spark, "data_test_results")))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

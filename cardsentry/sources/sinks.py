@@ -1,17 +1,55 @@
-"""Writers: replaced tables, append-only logs and CSV extracts.
+"""Writers: versioned tables, append-only logs and CSV extracts.
 
-Overwrites are idempotent, so a rerun after a stop leaves the same table.
+Nothing is ever deleted.  "Replacing" a table writes a new version folder
+``<table>/v=<UTC time>_<id>`` and readers take the latest complete version
+(one with Spark's success marker), so a rerun after a stop leaves the same
+current table and a failed write is never seen.  Old versions are left for
+the storage's retention policy.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def new_version(path: str) -> str:
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path}/v={stamp}_{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new current version of the table at ``path``;
+    returns the version folder."""
+    version = new_version(path)
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder of a table, or None."""
+    done = [c for c in subfolders(spark, path)
+            if c.rsplit("/", 1)[-1].startswith("v=") and path_exists(spark, c + "/_SUCCESS")]
+    return max(done, key=lambda c: c.rsplit("/", 1)[-1]) if done else None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of {path}")
+    return spark.read.parquet(version)
 
 
 def written_rows(spark: SparkSession, path: str) -> int:
@@ -35,13 +73,16 @@ def seeded_log(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
     """An append-only log table at ``path``; created from ``seed`` (the
     existing log shipped with the data) the first time it is used."""
     if not table_exists(spark, path):
-        seed.write.mode("overwrite").parquet(path)
+        seed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """One headered CSV file (for small extracts such as samples)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def write_single_csv(df: DataFrame, path: str) -> str:
+    """One headered CSV file in a new version folder (for small extracts
+    such as samples); returns the folder."""
+    version = new_version(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(version)
+    return version
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

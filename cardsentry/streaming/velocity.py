@@ -35,8 +35,7 @@ def handle_batch(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = stage_transactions(batch, keep=("ingested_at",))
-        common.write_batch(staged, root, RECEIVED, batch_id)
-        new = _keyed(spark.read.parquet(f"{root}/{RECEIVED}/{common.BATCH}={batch_id}"))
+        new = _keyed(spark.read.parquet(common.write_batch(staged, root, RECEIVED, batch_id)))
         bounds = new.agg(F.min(MICROS).alias("lo"), F.max(MICROS).alias("hi")).first()
         if bounds["lo"] is None:
             return

@@ -29,8 +29,7 @@ def test_test_auc_above_bar(split, fitted):
 
 
 def test_save_load_round_trip(tmp_path, split, fitted):
-    path = str(tmp_path / "model")
-    mdl.save(fitted, path)
+    path = mdl.save(fitted, str(tmp_path / "model"))
     a = mdl.score(fitted, split[1]).select("transaction_id", "fraud_probability")
     b = mdl.score(mdl.load(path), split[1]).select("transaction_id", "fraud_probability")
     assert a.exceptAll(b).isEmpty()
