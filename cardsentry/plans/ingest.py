@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.session import configure, output_path
 from cardsentry.sources import csv_files, sinks
-from cardsentry.sources.tables import card_txns, read_table
+from cardsentry.sources.tables import card_txns, conform_raw, read_table
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,13 @@ def load_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return table
 
 
+def load_full_refresh(spark: SparkSession, df: DataFrame, name: str = RAW_TABLE) -> tuple[str, int]:
+    """Conform ``df`` to the raw schema and publish it as the new version of
+    the raw table; returns the version folder and the rows written."""
+    version = sinks.publish(conform_raw(df), output_path(spark, name))
+    return version, sinks.written_rows(spark, version)
+
+
 def sample_rows(df: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample of ``min(n, rows)`` rows: rows ranked by a seeded
     hash of all their values (ties broken by the values), first ``n`` kept.

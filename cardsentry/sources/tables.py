@@ -51,3 +51,35 @@ def card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
+
+
+def require_columns(df: DataFrame, required: list[str] | None = None) -> DataFrame:
+    """Ingest guard: raise ``ValueError`` naming the missing required columns
+    (sorted).  Extra columns and empty frames pass; returns ``df``."""
+    required = required or RAW_COLUMNS
+    missing = sorted(set(required) - set(df.columns))
+    if missing:
+        raise ValueError(f"Missing required columns: {', '.join(missing)}")
+    return df
+
+
+def conform_raw(df: DataFrame) -> DataFrame:
+    """The 22 raw columns in table order with their types, taken by name;
+    extra columns are dropped and values that do not convert become NULL."""
+    from pyspark.sql import functions as F
+
+    require_columns(df)
+    cols = []
+    for field in RAW_SCHEMA.fields:
+        source = F.col(field.name)
+        if df.schema[field.name].dataType == field.dataType:
+            cols.append(source.alias(field.name))
+        elif isinstance(field.dataType, T.TimestampNTZType):
+            cols.append(F.try_to_timestamp(source.cast("string"), F.lit("yyyy-MM-dd HH:mm:ss"))
+                        .cast("timestamp_ntz").alias(field.name))
+        elif isinstance(field.dataType, T.DateType):
+            cols.append(F.to_date(F.try_to_timestamp(source.cast("string"), F.lit("yyyy-MM-dd")))
+                        .alias(field.name))
+        else:
+            cols.append(source.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -102,3 +102,40 @@ def test_files_in_storage_read_like_stored_lines(spark, tmp_path):
     assert got == sorted(made_up_lines())
     rows = sorted((tuple(r) for r in csv_files.parse_transactions(read).collect()), key=repr)
     assert rows == brute_force(made_up_lines())
+
+
+def test_column_guard(spark):
+    from pyspark.sql import types as ST
+
+    from cardsentry.sources.tables import require_columns
+
+    def empty(cols):
+        return spark.createDataFrame([], ST.StructType([ST.StructField(c, ST.StringType()) for c in cols]))
+
+    require_columns(empty(RAW_COLUMNS))
+    require_columns(empty(RAW_COLUMNS + ["extra_1", "extra_2"]))
+    partial = [c for c in RAW_COLUMNS if c not in ("trans_num", "amt", "merchant")]
+    try:
+        require_columns(empty(partial))
+    except ValueError as err:
+        assert "Missing required columns" in str(err)
+        assert str(err).endswith("amt, merchant, trans_num")
+    else:
+        raise AssertionError("missing columns passed")
+
+
+def test_conform_and_full_refresh(spark):
+    from cardsentry.plans.ingest import load_full_refresh
+
+    # Made-up string-typed rows in another column order with an extra column.
+    cols = list(reversed(RAW_COLUMNS)) + ["channel"]
+    values = {c: "1" for c in RAW_COLUMNS}
+    values.update(trans_date_trans_time="2020-01-02 03:04:05", dob="1990-12-31", amt="12.5",
+                  zip="N/A", trans_num="t1")
+    df = spark.createDataFrame([tuple(values.get(c, "pos") for c in cols)], ", ".join(f"`{c}` string" for c in cols))
+    version, n = load_full_refresh(spark, df)
+    assert n == 1
+    r = spark.read.parquet(version).first()
+    assert spark.read.parquet(version).columns == RAW_COLUMNS
+    assert (r.trans_num, r.amt, r.zip, r.dob) == ("t1", 12.5, None, dt.date(1990, 12, 31))
+    assert r.trans_date_trans_time == dt.datetime(2020, 1, 2, 3, 4, 5)
