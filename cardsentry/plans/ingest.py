@@ -23,12 +23,12 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the delivered files into the typed raw table, replacing it.
+    """Parse the delivered files into a new version of the typed raw table.
 
-    Files missing required columns are rejected and reported (written, with
-    the missing names sorted); the row count written is logged; a 100-row
-    sample of the loaded table is written as one CSV file.  Overwrites make a
-    rerun after a stop leave the same table.
+    Files missing required columns are rejected and reported (written, and
+    logged with the missing names sorted); the row count written is logged; a
+    100-row sample of the loaded table is written as one CSV file.  A rerun
+    after a stop publishes the same table again.
     """
     configure(spark)
     return load_lines(spark, read_table(spark, data_dir, "txn_files"))

@@ -2,7 +2,7 @@
 
 Two queries over the same arriving rows:
 * per micro-batch row, negative-amount and missing-card counts, written
-  under the batch id (replaced if the batch is replayed);
+  under the batch id (a replayed batch writes a new attempt; the newest counts);
 * the ids never seen before, found with ``dropDuplicates`` on the id: the
   seen ids live in the streaming state store, partitioned by id across the
   cluster and saved with the checkpoint.  Each batch's count of new ids is
