@@ -247,15 +247,18 @@ def latest_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, build features, gate, test the columns, score the test period
-    with the existing full model, write predictions and return the alert
-    candidates.  A failed gate stops the run before scoring (no output)."""
+    """Stage, publish the feature table, run the column tests (reported, never
+    stopping the run), gate on the rows, score the test period with the
+    existing full model into the predictions table and return the alert
+    candidates.  A failed gate stops the run before scoring (no output); the
+    run's status is appended to ``pipeline_runs``."""
     staged = staged_rows(spark, data_dir, keep=())
+    features = _features(spark, data_dir)
     sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
     gate = quality.quality_gate(staged).first().asDict()
     status = "gate_failed" if not gate["passed"] else "scored"
     if gate["passed"]:
-        test = ds.scoring_split(_features(spark, data_dir), CUTOFF)
+        test = ds.scoring_split(features, CUTOFF)
         table = scoring.predictions_table(mdl.score(full_model(spark, data_dir), test))
         path = sinks.publish(table, output_path(spark, PREDICTIONS))
         result = scoring.alert_candidates(spark.read.parquet(path))

@@ -56,3 +56,31 @@ def test_same_seed_same_scores(split):
     b = mdl.score(mdl.train_classifier(split[0], "baseline", seed=7), split[1])
     cols = ["transaction_id", "fraud_probability"]
     assert a.select(*cols).exceptAll(b.select(*cols)).isEmpty()
+
+
+def test_scheduled_run_scores_when_the_gate_passes(spark, odd, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from cardsentry.plans import modeling
+    from cardsentry.session import output_path
+    from cardsentry.sources import sinks
+
+    # A copy of the odd transactions without the rows the gate rejects.
+    clean = str(tmp_path / "data")
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet")
+    raw.where(F.col("cc_num").isNotNull() & (F.coalesce(F.col("amt"), F.lit(0.0)) >= 0)) \
+       .coalesce(1).write.parquet(f"{clean}/card_txns.parquet")
+    for name in ("model_scores", "alert_ledger", "model_registry", "ml_experiments"):
+        shutil.copy(f"{odd}/{name}.parquet", f"{clean}/{name}.parquet")
+    alerts = modeling.scheduled_scoring_run(spark, clean).collect()
+    predictions = sinks.read_latest(spark, output_path(spark, modeling.PREDICTIONS))
+    assert predictions.count() > 0
+    assert len(alerts) <= 10
+    assert all(a.risk_category == "high_risk" and a.fraud_probability >= 0.9 for a in alerts)
+    keys = [(-a.fraud_probability, a.transaction_id) for a in alerts]
+    assert keys == sorted(keys)
+    expected = (predictions.where("risk_category = 'high_risk' AND fraud_probability >= 0.9")
+                .count())
+    assert len(alerts) == min(10, expected)
