@@ -7,6 +7,8 @@ feature family each, computed the same way.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import features as feat
@@ -15,6 +17,7 @@ from cardsentry.operators.staging import STAGED_COLUMNS
 from cardsentry.plans.common import CUTOFF, staged_rows
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
+from cardsentry.sources.tables import table_path
 
 FEATURES_TABLE = "fraud_features"
 FEATURE_MART = "fct_fraud_features"
@@ -33,13 +36,30 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_fraud_features(staged_rows(spark, data_dir))
 
 
+def source_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, part of feature version names."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def published_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published feature table built from ``data_dir`` when it is
+    newer than the transactions table; otherwise build and publish it."""
+    version = sinks.latest_version(spark, output_path(spark, FEATURES_TABLE), source_tag(data_dir))
+    if version is not None:
+        source = sinks.modified_millis(spark, table_path(data_dir, "card_txns"))
+        if sinks.modified_millis(spark, version + "/_SUCCESS") > source:
+            return spark.read.parquet(version)
+    return build_fraud_features(spark, data_dir)
+
+
 def build_fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table and publish the feature mart over it.
 
     The mart is identical to the table, so it is published as a view over
     the written files rather than a second physical copy of every row.
     """
-    version = sinks.publish(feature_rows(spark, data_dir), output_path(spark, FEATURES_TABLE))
+    version = sinks.publish(feature_rows(spark, data_dir), output_path(spark, FEATURES_TABLE),
+                            tag=source_tag(data_dir))
     table = spark.read.parquet(version)
     table.createOrReplaceTempView(FEATURES_TABLE)
     table.createOrReplaceTempView(FEATURE_MART)

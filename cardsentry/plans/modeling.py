@@ -21,7 +21,7 @@ from cardsentry.operators import model as mdl
 from cardsentry.operators import quality, scoring
 from cardsentry.plans.common import CUTOFF, staged_rows
 from cardsentry.plans.evaluation import full_model_scores
-from cardsentry.plans.features import build_fraud_features
+from cardsentry.plans.features import build_fraud_features, published_features
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
 from cardsentry.sources.tables import read_table
@@ -44,7 +44,7 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_fraud_features(spark, data_dir)
+    return published_features(spark, data_dir)
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -253,7 +253,7 @@ def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates.  A failed gate stops the run before scoring (no output); the
     run's status is appended to ``pipeline_runs``."""
     staged = staged_rows(spark, data_dir, keep=())
-    features = _features(spark, data_dir)
+    features = build_fraud_features(spark, data_dir)
     sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
     gate = quality.quality_gate(staged).first().asDict()
     status = "gate_failed" if not gate["passed"] else "scored"

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def new_version(path: str) -> str:
+def new_version(path: str, tag: str = "") -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{path}/v={stamp}_{uuid.uuid4().hex[:8]}"
+    suffix = f"_{tag}" if tag else ""
+    return f"{path}/v={stamp}_{uuid.uuid4().hex[:8]}{suffix}"
 
 
-def publish(df: DataFrame, path: str) -> str:
+def publish(df: DataFrame, path: str, tag: str = "") -> str:
     """Write ``df`` as the new current version of the table at ``path``;
-    returns the version folder."""
-    version = new_version(path)
+    ``tag`` (for example the source it was built from) becomes part of the
+    version name.  Returns the version folder."""
+    version = new_version(path, tag)
     df.write.mode("errorifexists").parquet(version)
     return version
 
@@ -38,13 +40,23 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete version folder of a table, or None."""
+def latest_version(spark: SparkSession, path: str, tag: str = "") -> str | None:
+    """The newest complete version folder of a table (with ``tag``, if
+    given), or None."""
     done = [c for c in subfolders(spark, path)
-            if c.rsplit("/", 1)[-1].startswith("v=") and path_exists(spark, c + "/_SUCCESS")]
+            if c.rsplit("/", 1)[-1].startswith("v=") and (not tag or c.endswith(f"_{tag}"))
+            and path_exists(spark, c + "/_SUCCESS")]
     return max(done, key=lambda c: c.rsplit("/", 1)[-1]) if done else None
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """Last modification time of a file or folder (epoch milliseconds)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     version = latest_version(spark, path)
     if version is None:
