@@ -44,6 +44,10 @@ def _count_new_ids(root: str):
 def current_gate(spark: SparkSession, root: str) -> DataFrame:
     counts = common.read_batches(spark, root, COUNTS)
     ids = common.read_batches(spark, root, NEW_IDS)
+    if counts is None:
+        counts = spark.createDataFrame([], "total_rows bigint, negative_amounts bigint, null_customers bigint")
+    if ids is None:
+        ids = spark.createDataFrame([], "new_ids bigint")
     totals = counts.agg(
         F.coalesce(F.sum("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("negative_amounts"), F.lit(0)).cast("bigint").alias("negative_amounts"),

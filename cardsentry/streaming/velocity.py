@@ -59,8 +59,13 @@ def start(raw_stream: DataFrame, root: str, checkpoint: str):
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per received staged row with its current counts."""
-    received = _keyed(common.read_batches(spark, root, RECEIVED))
+    received = common.read_batches(spark, root, RECEIVED)
     versions = common.read_batches(spark, root, COUNTS)
+    if received is None or versions is None:
+        return spark.createDataFrame([], "transaction_id string, customer_id bigint, "
+                                         "transaction_timestamp timestamp_ntz, "
+                                         + ", ".join(f"{h} bigint" for h in VELOCITY_HORIZONS))
+    received = _keyed(received)
     latest = versions.groupBy(CARD_KEY, CARD_NULL, MICROS).agg(
         F.max_by(F.struct(*VELOCITY_HORIZONS), F.col(common.BATCH)).alias("_c"))
     return (received.join(latest, [CARD_KEY, CARD_NULL, MICROS], "left")

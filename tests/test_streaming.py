@@ -82,3 +82,11 @@ def test_stream_scores_with_carried_history_equal_batch_scores(spark, odd):
     got = streamed.select(*cols)
     assert streamed.select("scored_batch").distinct().count() == 3
     assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+
+
+def test_streams_over_an_empty_landing_folder(spark, odd):
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet")
+    landing = tempfile.mkdtemp(prefix="landing-empty-")
+    assert velocity.run(spark, landing, raw.schema).count() == 0
+    gate = quality_gate.run(spark, landing, raw.schema).first()
+    assert (gate.total_rows, gate.unique_transactions, gate.passed) == (0, 0, True)
