@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Predictors of the four nested feature sets, in model input order.
@@ -71,10 +71,12 @@ def dataset_profile(df: DataFrame, name: str, label: str = "is_fraud",
 
 
 def class_distribution(train: DataFrame) -> DataFrame:
-    """Count and percent share per label value (a handful of rows, so the
-    share's total is a window over the aggregated rows)."""
+    """Count and percent share per label value; the total is a one-row
+    aggregate joined to the per-label counts."""
     counts = train.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.withColumn("pct", F.col("n_rows") * 100.0 / F.sum("n_rows").over(Window.partitionBy()))
+    total = counts.agg(F.sum("n_rows").alias("_total"))
+    return (counts.crossJoin(F.broadcast(total))  # one row
+            .select("is_fraud", "n_rows", (F.col("n_rows") * 100.0 / F.col("_total")).alias("pct")))
 
 
 def labelled_binary(df: DataFrame, label: str = "is_fraud") -> DataFrame:
