@@ -31,16 +31,21 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of strings (NULL for empty fields)."""
-    parsed = F.from_csv(line, _FIELDS, _CSV_OPTIONS)
+def parse_line(line: Column) -> Column:
+    """The line parsed once into a struct of positional string fields."""
+    return F.from_csv(line, _FIELDS, _CSV_OPTIONS)
+
+
+def field_array(parsed: Column) -> Column:
+    """Positional fields of a parsed line as an array (NULL for empty)."""
     return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header names (line 1, position preserved)."""
     return (lines.where(F.col("line_no") == 1)
-            .select("file_name", split_fields(clean_line(F.col("line"))).alias("header")))
+            .select("file_name", parse_line(clean_line(F.col("line"))).alias("_p"))
+            .select("file_name", field_array(F.col("_p")).alias("header")))
 
 
 def required_columns_report(lines: DataFrame, required: list[str] | None = None) -> DataFrame:
@@ -76,13 +81,17 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     data = (lines.where(F.col("line_no") > 1)
             .select("file_name", "line_no", clean_line(F.col("line")).alias("_line"))
             .where(F.col("_line") != ""))
-    joined = data.join(heads, "file_name", "inner").withColumn("_f", split_fields(F.col("_line")))
+    # Parse each line once; then take each required column at the position
+    # its file's header gives it.
+    parsed = (data.join(heads, "file_name", "inner")
+              .select("header", parse_line(F.col("_line")).alias("_p"))
+              .select("header", field_array(F.col("_p")).alias("_f")))
     cols = []
     for field in RAW_SCHEMA.fields:
         pos = F.array_position(F.col("header"), F.lit(field.name))
         raw = F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
         cols.append(_typed(raw, field.dataType).alias(field.name))
-    return joined.select(*cols)
+    return parsed.select(*cols)
 
 
 def read_delivered_files(spark, path: str) -> DataFrame:
