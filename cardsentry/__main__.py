@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from cardsentry import plans
 from cardsentry.plans import datasets, evaluation, features, ingest, modeling, quality, risk
 from cardsentry.session import OUTPUT_DIR_KEY, build_session, output_path
@@ -24,9 +26,11 @@ def jobs() -> dict:
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "data_dir"]):
+                    and list(sig.parameters)[:2] == ["spark", "data_dir"]
+                    and returns in ("DataFrame", DataFrame)):
                 found[name] = fn
     return found
 
