@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,18 @@ EXPERIMENTS = "ml_experiments"
 PREDICTIONS = "fct_fraud_predictions"
 
 
+# Independent model fits submitted at once (like CrossValidator's
+# parallelism); each fit is itself a distributed Spark ML job.
+FIT_PARALLELISM = 4
+
+
+def _in_parallel(fn, items: list) -> list:
+    """``[fn(x) for x in items]`` with up to FIT_PARALLELISM concurrent
+    Spark jobs; results keep the order of ``items``."""
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        return list(pool.map(fn, items))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -114,16 +127,19 @@ def train_feature_set_experiments(spark: SparkSession, data_dir: str,
     saved, evaluated by test AUC and logged as an experiment."""
     clock = clock or _now()
     train, test = _split(spark, data_dir)
-    rows = []
     labelled = ds.labelled_binary(train)
     stats = labelled.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if(F.col("is_fraud") == 1).alias("pos")).first()
-    for feature_set, (model_name, _) in ds.EXPERIMENTS.items():
+
+    def fit(item):
+        feature_set, (model_name, _) = item
         model = mdl.train_classifier(train, feature_set, seed=SEED)
         mdl.save(model, _model_path(spark, data_dir, model_name))
         auc = mdl.auc(mdl.score(model, test), "actual_fraud")
-        rows.append((feature_set, model_name, len(ds.FEATURE_SETS[feature_set]),
-                     stats["n"], stats["pos"] / stats["n"] if stats["n"] else None, auc))
+        return (feature_set, model_name, len(ds.FEATURE_SETS[feature_set]),
+                stats["n"], stats["pos"] / stats["n"] if stats["n"] else None, auc)
+
+    rows = _in_parallel(fit, list(ds.EXPERIMENTS.items()))
     result = spark.createDataFrame(rows, "feature_set string, model_name string, num_features int, "
                                          "training_rows bigint, fraud_rate double, test_auc double")
     _append_experiments(spark, data_dir, clock, stats["n"],
@@ -183,8 +199,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train before each monthly cutoff, test on the month after it."""
     features = _features(spark, data_dir)
-    rows = []
-    for cutoff in FOLD_CUTOFFS:
+
+    def fold(cutoff):
         start = dt.date.fromisoformat(cutoff)
         end = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
         train = ds.labelled_binary(ds.training_split(features, f"{cutoff} 00:00:00"))
@@ -204,7 +220,9 @@ def rolling_fold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         recall = tp / (tp + fn) if tp + fn else None
         f1 = (2 * precision * recall / (precision + recall)
               if precision is not None and recall is not None and precision + recall else None)
-        rows.append((start, n_train, tp + fp + fn + cm["tn"], tp + fn, aucs["auc"], precision, recall, f1))
+        return (start, n_train, tp + fp + fn + cm["tn"], tp + fn, aucs["auc"], precision, recall, f1)
+
+    rows = _in_parallel(fold, FOLD_CUTOFFS)
     return spark.createDataFrame(rows, "fold_cutoff date, train_rows bigint, test_rows bigint, "
                                        "test_frauds bigint, auc double, precision double, "
                                        "recall double, f1 double")
@@ -215,12 +233,14 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir)
     predictors = ds.FEATURE_SETS[FULL_SET]
     base = mdl.auc(mdl.score(mdl.train_classifier(train, FULL_SET, seed=SEED), test), "actual_fraud")
-    rows = []
-    for dropped in predictors:
+
+    def fit(dropped):
         kept = [p for p in predictors if p != dropped]
         model = mdl.train_classifier(train, predictors=kept, seed=SEED)
         auc = mdl.auc(mdl.score(model, test), "actual_fraud")
-        rows.append((dropped, auc, None if auc is None or base is None else auc - base))
+        return (dropped, auc, None if auc is None or base is None else auc - base)
+
+    rows = _in_parallel(fit, predictors)
     return spark.createDataFrame(rows, "dropped_feature string, test_auc double, auc_change double")
 
 
