@@ -37,3 +37,21 @@ def merchant_fraud_rate_before(staged: DataFrame, cutoff: str) -> DataFrame:
                         < F.lit(cutoff).cast("timestamp_ntz"))
     return merchant_fraud_rate(rows).withColumnRenamed(
         "merchant_fraud_rate", "train_merchant_fraud_rate")
+
+
+def merchant_risk_ranking(staged: DataFrame, min_labelled: int = 30, top: int = 20) -> DataFrame:
+    """The ``top`` merchants by fraud rate among those with at least
+    ``min_labelled`` rows labelled 0 or 1 (ties: more frauds, then name),
+    with their row, labelled and fraud counts.  One grouped aggregate, then a
+    top-k over the merchant rows."""
+    label = F.col("is_fraud")
+    per_merchant = (staged.where(F.col("merchant_name").isNotNull())
+                    .groupBy("merchant_name")
+                    .agg(F.count(F.lit(1)).alias("n_rows"),
+                         F.count_if(label.isin(0, 1)).alias("n_labelled"),
+                         F.count_if(label == 1).alias("n_frauds")))
+    ranked = (per_merchant.where(F.col("n_labelled") >= min_labelled)
+              .withColumn("fraud_rate", F.col("n_frauds") / F.col("n_labelled"))
+              .orderBy(F.col("fraud_rate").desc(), F.col("n_frauds").desc(), "merchant_name")
+              .limit(top))
+    return ranked.select("merchant_name", "n_rows", "n_labelled", "n_frauds", "fraud_rate")

@@ -169,3 +169,13 @@ SELECT p.transaction_id, p.customer_id, p.pit_avg_amount, p.pit_stddev_amount,
   r.train_merchant_fraud_rate
 FROM pit p LEFT JOIN rates r ON p.merchant_name = r.merchant_name
 """
+
+MERCHANT_RISK_RANKING_SQL = "WITH " + STAGED_CTE + """,
+m AS (SELECT merchant_name, count(*) AS n_rows,
+        count(*) FILTER (WHERE is_fraud IN (0, 1)) AS n_labelled,
+        count(*) FILTER (WHERE is_fraud = 1) AS n_frauds
+      FROM staged WHERE merchant_name IS NOT NULL GROUP BY merchant_name)
+SELECT merchant_name, n_rows, n_labelled, n_frauds, n_frauds::DOUBLE / n_labelled AS fraud_rate
+FROM m WHERE n_labelled >= 30
+ORDER BY fraud_rate DESC, n_frauds DESC, merchant_name LIMIT 20
+"""

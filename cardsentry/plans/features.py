@@ -74,6 +74,11 @@ def merchant_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.merchant_fraud_rate(staged_rows(spark, data_dir, keep=()))
 
 
+def merchant_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riskiest merchants by historical fraud rate (enough labelled rows)."""
+    return profiles.merchant_risk_ranking(staged_rows(spark, data_dir, keep=()))
+
+
 def velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.velocity_counts(staged_rows(spark, data_dir))
 

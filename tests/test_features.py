@@ -122,6 +122,7 @@ FEATURE_QUERIES = [
     ("distance_and_sequence_features", feature_sql.DISTANCE_AND_SEQUENCE_FEATURES_SQL),
     ("point_in_time_features", feature_sql.POINT_IN_TIME_FEATURES_SQL),
     ("build_fraud_features", feature_sql.BUILD_FRAUD_FEATURES_SQL),
+    ("merchant_risk_ranking", feature_sql.MERCHANT_RISK_RANKING_SQL),
 ]
 
 
