@@ -30,14 +30,6 @@ def grade(x: Column) -> Column:
             .otherwise(F.lit("low")))
 
 
-def is_positive(label: Column) -> Column:
-    return label == 1
-
-
-def is_negative(label: Column) -> Column:
-    return label == 0
-
-
 def confusion_counts(label: Column, predicted: Column) -> list[Column]:
     """tp, fp, fn, tn as aggregate columns.  Rows whose label is not 0 or 1,
     or whose prediction is NULL, fall in no cell."""

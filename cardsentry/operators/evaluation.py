@@ -11,6 +11,9 @@ one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,10 +95,10 @@ def threshold_sweep(scores: DataFrame, thresholds: list[float] | None = None) ->
     thresholds = thresholds or SWEEP_THRESHOLDS
     p = F.col("fraud_probability")
     reached = sum((F.when(p >= F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(0))
-    labelled = scores.where(p.isNotNull() & F.col("actual_fraud").isin(0, 1))
-    levels = (labelled.groupBy("model_name", reached.alias("_k"))
-              .agg(F.count_if(F.col("actual_fraud") == 1).alias("_pos"),
-                   F.count_if(F.col("actual_fraud") == 0).alias("_neg")))
+    # Rows without a probability reach no cutoff and count for nothing, but keep their model in the result.
+    levels = (scores.groupBy("model_name", reached.alias("_k"))
+              .agg(F.count_if(p.isNotNull() & (F.col("actual_fraud") == 1)).alias("_pos"),
+                   F.count_if(p.isNotNull() & (F.col("actual_fraud") == 0)).alias("_neg")))
     spark = scores.sparkSession
     grid = F.broadcast(spark.createDataFrame(  # one row per cutoff, fixed size
         [(i + 1, float(t)) for i, t in enumerate(thresholds)], "_i int, threshold double"))
@@ -134,33 +137,39 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     """Exact ROC AUC: the share of (positive, negative) pairs where the
     positive scores higher, ties counting one half."""
     counts = _score_counts(scores).withColumn("_bucket", unit_bucket("_p"))
-    cum = exclusive_prefix(counts, ["model_name"], "_p", "_bucket", ["_neg"])
+    return _auc(exclusive_prefix(counts, ["model_name"], "_p", "_bucket", ["_neg"]), scores)
+
+
+def _auc(cum: DataFrame, scores: DataFrame) -> DataFrame:
+    """AUC per model from class counts by rising score and the negatives below
+    each; models without a usable row keep a row with zero counts."""
     wins = F.col("_pos") * F.col("_neg_before") + F.lit(0.5) * F.col("_pos") * F.col("_neg")
-    agg = cum.groupBy("model_name").agg(F.sum("_pos").cast("bigint").alias("n_pos"),
-                                        F.sum("_neg").cast("bigint").alias("n_neg"),
-                                        F.sum(wins.cast("double")).alias("_wins"))
+    parts = cum.select("model_name", "_pos", "_neg", wins.cast("double").alias("_wins"))
+    every = scores.select("model_name").distinct().select("model_name", F.lit(0).alias("_pos"), F.lit(0).alias("_neg"),
+                                                          F.lit(0.0).alias("_wins"))
+    agg = parts.union(every).groupBy("model_name").agg(F.sum("_pos").cast("bigint").alias("n_pos"),
+                                                       F.sum("_neg").cast("bigint").alias("n_neg"), F.sum("_wins").alias("_wins"))
     return agg.select("model_name", "n_pos", "n_neg",
                       m.ratio(F.col("_wins"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc"))
 
 
-def roc_auc_binned(scores: DataFrame, n_bins: int = 10_000) -> DataFrame:
-    """ROC AUC from probabilities grouped into ``n_bins`` equal-width bins
-    (pairs in one bin count one half).  The aggregate has at most
-    models x bins rows, whatever the score table's size."""
+def roc_auc_binned(scores: DataFrame, n_bins: int = 1000) -> DataFrame:
+    """ROC AUC from probabilities grouped into about ``n_bins`` bins per model
+    with equal numbers of rows (pairs in one bin count one half), so crowded
+    scores are told apart.  The aggregate has at most models x bins rows per
+    model, whatever the score table's size."""
     labelled = scores.where(F.col("fraud_probability").isNotNull()
                             & F.col("actual_fraud").isin(0, 1))
-    b = F.least(F.greatest(F.floor(F.col("fraud_probability") * n_bins), F.lit(0)), F.lit(n_bins - 1))
-    bins = (labelled.groupBy("model_name", b.alias("_b"))
+    shares = [i / n_bins for i in range(1, n_bins)]
+    found = labelled.groupBy("model_name").agg(F.percentile_approx("fraud_probability", shares, 10 * n_bins).alias("_e")).collect()
+    edges = sorted({edge for row in found for edge in row["_e"]})
+    labelled = Bucketizer(splits=[-math.inf, *edges, math.inf] if edges else [-math.inf, 0.0, math.inf],
+                          inputCol="fraud_probability", outputCol="_b").transform(labelled)
+    bins = (labelled.groupBy("model_name", "_b")
             .agg(F.count_if(F.col("actual_fraud") == 1).alias("_pos"),
                  F.count_if(F.col("actual_fraud") == 0).alias("_neg")))
     w = Window.partitionBy("model_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cum = bins.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    wins = F.col("_pos") * F.col("_neg_before") + F.lit(0.5) * F.col("_pos") * F.col("_neg")
-    agg = cum.groupBy("model_name").agg(F.sum("_pos").cast("bigint").alias("n_pos"),
-                                        F.sum("_neg").cast("bigint").alias("n_neg"),
-                                        F.sum(wins.cast("double")).alias("_wins"))
-    return agg.select("model_name", "n_pos", "n_neg",
-                      m.ratio(F.col("_wins"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc"))
+    return _auc(bins.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(w), F.lit(0))), scores)
 
 
 def score_distribution(scores: DataFrame) -> DataFrame:

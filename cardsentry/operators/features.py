@@ -187,16 +187,19 @@ def point_in_time_features(staged: DataFrame, cutoff: str) -> DataFrame:
     """Leak-free profiles: card amount mean and deviation over strictly
     earlier instants, and merchant fraud rates from rows before ``cutoff``."""
     keyed = _keyed(staged)
-    card_mean = (keyed.groupBy(CARD_KEY, CARD_NULL)
-                 .agg(F.coalesce(F.avg("transaction_amount"), F.lit(0.0)).alias("_shift")))
-    keyed = keyed.join(card_mean, [CARD_KEY, CARD_NULL], "left")
+    # Sums are taken around the card's first amount: it is never later than the
+    # row, and where all earlier amounts are equal the deviation is exactly 0.
+    amount = F.col("transaction_amount")
+    first = (keyed.where(amount.isNotNull()).groupBy(CARD_KEY, CARD_NULL)
+             .agg(F.min(F.struct(MICROS, "transaction_amount")).alias("_first"))
+             .select(CARD_KEY, CARD_NULL, F.col("_first.transaction_amount").alias("_shift")))
+    # The join leaves a card's rows together; deal them out by bucket again.
+    keyed = (keyed.join(first, [CARD_KEY, CARD_NULL], "left").withColumn("_shift", F.coalesce("_shift", F.lit(0.0)))
+             .repartition(CARD_KEY, CARD_NULL, BUCKET))
     moments = timeline.prior_amount_moments(keyed, "transaction_amount", "_shift")
     n, s, ss = F.col("_pn"), F.col("_ps"), F.col("_pss")
     mean = F.when(n > 0, F.col("_shift") + s / n)
-    # Rounding can leave a tiny residue where all earlier amounts are equal;
-    # a variance below 1e-12 of the mean square is taken as exactly 0.
-    var = (ss - s * s / n) / (n - 1)
-    var = F.when(n > 1, F.when(var <= F.lit(1e-12) * (ss / n), F.lit(0.0)).otherwise(var))
+    var = F.when(n > 1, F.greatest(F.lit(0.0), (ss - s * s / n) / (n - 1)))
     std = F.sqrt(var)
     rates = profiles.merchant_fraud_rate_before(staged, cutoff)
     out = moments.withColumns({"pit_avg_amount": mean, "pit_stddev_amount": std})

@@ -162,7 +162,7 @@ def prior_amount_moments(keyed: DataFrame, amount: str, shift: str) -> DataFrame
     before each row's instant (same-instant rows excluded).
 
     Sums are of ``amount - shift`` where ``shift`` is a per-card constant
-    column (the card mean), which keeps the variance formula well conditioned.
+    column (its first amount), which keeps the variance formula well conditioned.
     Adds ``_pn``, ``_ps``, ``_pss``.
     """
     centered = keyed.withColumn("_x", F.col(amount) - F.col(shift))

@@ -25,7 +25,7 @@ from cardsentry.plans.evaluation import full_model_scores
 from cardsentry.plans.features import build_fraud_features, published_features
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
-from cardsentry.sources.tables import read_table
+from cardsentry.sources.tables import read_table, table_path
 
 FULL_SET = "full_features"
 SEED = 42
@@ -56,6 +56,11 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return output_path(spark, f"models/{key}/{name}")
 
 
+def _data_tag(spark: SparkSession, data_dir: str) -> str:
+    """Tells the present transactions from earlier ones of the same folder."""
+    return sinks.files_tag(spark, table_path(data_dir, "card_txns"))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_features(spark, data_dir)
 
@@ -69,13 +74,13 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _fit_full(spark: SparkSession, data_dir: str, train: DataFrame) -> PipelineModel:
     model = mdl.train_classifier(train, FULL_SET, seed=SEED)
-    mdl.save(model, _model_path(spark, data_dir, "FRAUD_MODEL"))
+    mdl.save(model, _model_path(spark, data_dir, "FRAUD_MODEL"), _data_tag(spark, data_dir))
     return model
 
 
 def full_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved full model for this data folder, trained first if absent."""
-    path = sinks.latest_version(spark, _model_path(spark, data_dir, "FRAUD_MODEL"))
+    """The saved full model of this folder's present data, trained first if there is none."""
+    path = sinks.latest_version(spark, _model_path(spark, data_dir, "FRAUD_MODEL"), _data_tag(spark, data_dir))
     if path is not None:
         return mdl.load(path)
     train, _ = _split(spark, data_dir)
@@ -116,8 +121,8 @@ def train_fraud_model(spark: SparkSession, data_dir: str, clock: dt.datetime | N
     path = sinks.publish(scored.select("transaction_id", "actual_fraud", "fraud_probability",
                                        "predicted_fraud"), output_path(spark, "full_model_test_scores"))
     scores = spark.read.parquet(path)
-    sinks.append_parquet(_registry_row(spark, train, scores, clock or _now()),
-                         _registry(spark, data_dir))
+    sinks.append_log(_registry_row(spark, train, scores, clock or _now()),
+                     _registry(spark, data_dir))
     return scores.select("transaction_id", "fraud_probability", "predicted_fraud")
 
 
@@ -161,7 +166,7 @@ def _append_experiments(spark: SparkSession, data_dir: str, clock: dt.datetime,
     path = output_path(spark, EXPERIMENTS)
     sinks.seeded_log(spark, path, read_table(spark, data_dir, EXPERIMENTS))
     rows = _experiment_rows(spark, clock, n, rate)
-    sinks.append_parquet(rows, path)
+    sinks.append_log(rows, path)
     return rows
 
 
@@ -252,7 +257,7 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str,
     train = ds.training_split(features, CUTOFF)
     row = _registry_row(spark, train, full_model_scores(spark, data_dir), clock or _now())
     written = spark.read.parquet(sinks.publish(row, output_path(spark, "registered_version")))
-    sinks.append_parquet(written, _registry(spark, data_dir))
+    sinks.append_log(written, _registry(spark, data_dir))
     return written
 
 

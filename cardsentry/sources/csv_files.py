@@ -8,18 +8,15 @@ become NULL; rows are never dropped for bad values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
-# Upper bound on fields per line; fields beyond it are ignored.
-MAX_FIELDS = 64
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
-_FIELDS = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 # Fields split on commas outside double quotes; a doubled quote inside quotes
 # is one quote; empty fields are NULL; values are not trimmed.
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
@@ -31,21 +28,27 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
 
 
-def parse_line(line: Column) -> Column:
-    """The line parsed once into a struct of positional string fields."""
-    return F.from_csv(line, _FIELDS, _CSV_OPTIONS)
+def header_width(lines: DataFrame) -> int:
+    """Fields of the widest header at most (its commas plus one)."""
+    commas = F.length("line") - F.length(F.translate("line", ",", ""))
+    return (lines.where("line_no = 1").agg(F.max(commas)).first()[0] or 0) + 1
 
 
-def field_array(parsed: Column) -> Column:
+def parse_line(line: Column, width: int) -> Column:
+    """The line parsed once into a struct of ``width`` positional string fields."""
+    return F.from_csv(line, ", ".join(f"f{i} string" for i in range(width)), _CSV_OPTIONS)
+
+
+def field_array(parsed: Column, width: int) -> Column:
     """Positional fields of a parsed line as an array (NULL for empty)."""
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, width: int) -> DataFrame:
     """One row per file: its header names (line 1, position preserved)."""
     return (lines.where(F.col("line_no") == 1)
-            .select("file_name", parse_line(clean_line(F.col("line"))).alias("_p"))
-            .select("file_name", field_array(F.col("_p")).alias("header")))
+            .select("file_name", parse_line(clean_line(F.col("line")), width).alias("_p"))
+            .select("file_name", field_array(F.col("_p"), width).alias("header")))
 
 
 def required_columns_report(lines: DataFrame, required: list[str] | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def required_columns_report(lines: DataFrame, required: list[str] | None = None)
     required = required or RAW_COLUMNS
     req = F.array(*[F.lit(c) for c in required])
     names = F.filter(F.col("header"), lambda x: x.isNotNull() & (x != ""))
-    return headers(lines).select(
+    return headers(lines, header_width(lines)).select(
         "file_name",
         F.array_sort(F.array_except(req, names)).alias("missing"),
         F.array_sort(F.array_except(names, req)).alias("extra"),
@@ -77,15 +80,16 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     has every required column.  Empty lines are skipped; repeated lines give
     repeated rows."""
     report = required_columns_report(lines).where("passed").select("file_name")
-    heads = headers(lines).join(report, "file_name", "left_semi")
+    width = header_width(lines)
+    heads = headers(lines, width).join(report, "file_name", "left_semi")
     data = (lines.where(F.col("line_no") > 1)
             .select("file_name", "line_no", clean_line(F.col("line")).alias("_line"))
             .where(F.col("_line") != ""))
     # Parse each line once; then take each required column at the position
     # its file's header gives it.
     parsed = (data.join(heads, "file_name", "inner")
-              .select("header", parse_line(F.col("_line")).alias("_p"))
-              .select("header", field_array(F.col("_p")).alias("_f")))
+              .select("header", parse_line(F.col("_line"), width).alias("_p"))
+              .select("header", field_array(F.col("_p"), width).alias("_f")))
     cols = []
     for field in RAW_SCHEMA.fields:
         pos = F.array_position(F.col("header"), F.lit(field.name))
@@ -97,16 +101,18 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
 def read_delivered_files(spark, path: str) -> DataFrame:
     """Delivered CSV files in storage as (file_name, line_no, line) rows.
 
-    Each file is read whole by one task (``wholetext``) so its lines can be
-    numbered; delivered files are small batches.  The result feeds
-    ``required_columns_report`` and ``parse_transactions`` like the stored
-    line table does.
+    Large files are read in splits by many tasks.  Lines are numbered within
+    their split, and each split adds the line counts of those before it.  The
+    result feeds ``required_columns_report`` and ``parse_transactions`` like the
+    stored line table does.
     """
-    files = spark.read.text(path, wholetext=True)
-    parts = F.split(F.col("value"), "\n")
-    lines = files.select(F.col("_metadata.file_name").alias("file_name"),
-                         F.size(parts).alias("_n"), F.posexplode(parts).alias("_pos", "line"))
-    # A final newline ends the last line; it does not start an empty one.
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_order"))
+    return (lines.withColumn("_within", within).join(splits, ["_path", "_split"])
+            .select("file_name", (F.col("_before") + F.col("_within")).cast("int").alias("line_no"), "line"))

@@ -10,6 +10,7 @@ the storage's retention policy.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,15 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
+def files_tag(spark: SparkSession, path: str) -> str:
+    """Short digest of a table's files: their names, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    files = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in found)
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     version = latest_version(spark, path)
     if version is None:
@@ -82,11 +92,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def seeded_log(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
-    """An append-only log table at ``path``; created from ``seed`` (the
-    existing log shipped with the data) the first time it is used."""
-    if not table_exists(spark, path):
-        seed.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """An append-only log at ``path``: the existing log shipped with the data
+    (``seed``, copied as a complete version the first time) and all rows
+    appended since."""
+    start = latest_version(spark, f"{path}/seed") or publish(seed, f"{path}/seed")
+    log = spark.read.parquet(start)
+    return log.unionByName(spark.read.parquet(f"{path}/rows")) if table_exists(spark, f"{path}/rows") else log
+
+
+def append_log(df: DataFrame, path: str) -> None:
+    """Add rows to the log at ``path``."""
+    append_parquet(df, f"{path}/rows")
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:

@@ -59,7 +59,7 @@ def require_columns(df: DataFrame, required: list[str] | None = None) -> DataFra
     required = required or RAW_COLUMNS
     missing = sorted(set(required) - set(df.columns))
     if missing:
-        raise ValueError(f"Missing required columns: {', '.join(missing)}")
+        raise ValueError(f"transactions lack these columns: {', '.join(missing)}")
     return df
 
 
@@ -74,6 +74,9 @@ def conform_raw(df: DataFrame) -> DataFrame:
         source = F.col(field.name)
         if df.schema[field.name].dataType == field.dataType:
             cols.append(source.alias(field.name))
+        elif isinstance(df.schema[field.name].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)) \
+                and isinstance(field.dataType, (T.TimestampNTZType, T.DateType)):
+            cols.append(source.cast(field.dataType).alias(field.name))
         elif isinstance(field.dataType, T.TimestampNTZType):
             cols.append(F.try_to_timestamp(source.cast("string"), F.lit("yyyy-MM-dd HH:mm:ss"))
                         .cast("timestamp_ntz").alias(field.name))

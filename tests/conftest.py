@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -17,13 +16,12 @@ def spark():
     builder = (SparkSession.builder.master("local[*]").appName("cardsentry-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false"))
+    scratch = tempfile.mkdtemp(prefix="cardsentry-tests-")
+    builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    scratch = tempfile.mkdtemp(prefix="cardsentry-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.conf.set(OUTPUT_DIR_KEY, os.path.join(scratch, "out"))
     yield session
 
@@ -36,10 +34,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in ("card_txns", "model_scores", "alert_ledger", "model_registry", "ml_experiments"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return con

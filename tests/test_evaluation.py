@@ -5,7 +5,7 @@ from cardsentry.plans import evaluation as jobs
 from cardsentry.plans import evaluation_sql, risk_sql
 from cardsentry.plans import risk as risk_jobs
 from compare import frames_match
-from conftest import duck
+from reference_db import duck
 
 EVAL_QUERIES = [
     ("confusion_matrix", jobs, evaluation_sql.CONFUSION_MATRIX_SQL),
@@ -133,3 +133,27 @@ def test_latest_registered_models_match_sql_statement(spark, sf001):
 
     result = modeling.latest_registered_models(spark, sf001)
     assert frames_match(result, duck(sf001).sql(datasets_sql.LATEST_REGISTERED_MODELS_SQL).df()) == []
+
+
+def made_up_scores(spark, rows):
+    return spark.createDataFrame(rows, "model_name string, actual_fraud int, fraud_probability double")
+
+
+def test_models_without_labels_stay_in_the_results(spark):
+    scores = made_up_scores(spark, [("a", 1, 0.9), ("a", 0, 0.1), ("b", None, 0.4), ("c", 1, None)])
+    for auc in (ev.roc_auc(scores), ev.roc_auc_binned(scores)):
+        assert {(r.model_name, r.n_pos, r.n_neg, r.auc) for r in auc.collect()} == {("a", 1, 1, 1.0), ("b", 0, 0, None), ("c", 0, 0, None)}
+    sweep = ev.threshold_sweep(scores, [0.5])
+    assert [(r.model_name, r.tp, r.fp, r.fn) for r in sweep.collect()] == [("a", 1, 0, 0), ("b", 0, 0, 0), ("c", 0, 0, 0)]
+
+
+def test_binned_auc_of_crowded_scores(spark):
+    scores = made_up_scores(spark, [("a", int(i % 10 == 0), i * 1e-9 + 1e-6 * (i % 10 == 0)) for i in range(4000)])
+    assert abs(ev.roc_auc(scores).first().auc - ev.roc_auc_binned(scores).first().auc) < 0.005
+
+
+def test_exposure_rounds_the_sum(spark):
+    from cardsentry.operators.risk import risk_level_exposure
+
+    rows = spark.createDataFrame([("high", 0.005)] * 3, "risk_level string, transaction_amount double")
+    assert risk_level_exposure(rows).first().total_at_risk == 0.02

@@ -10,7 +10,7 @@ from cardsentry.plans import feature_sql
 from cardsentry.plans import features as jobs
 from cardsentry.sources.tables import RAW_SCHEMA
 from compare import frames_match
-from conftest import duck
+from reference_db import duck
 
 T = dt.datetime
 
@@ -149,3 +149,19 @@ def test_bucket_width_does_not_change_results(spark, odd):
     key = lambda r: repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
     assert sorted(map(key, hourly)) == sorted(map(key, fine))
     assert sorted(map(key, pit_hourly)) == sorted(map(key, pit_fine))
+
+
+def test_point_in_time_profile_is_exact_and_ignores_the_future(spark):
+    import statistics
+
+    amounts = [10.0, 10.01, 10.05, 12.0, 5_000_000.0, 11.0]
+    rows = [(str(i), 1, T(2020, 1, 1 + i), a, "X", "c") for i, a in enumerate(amounts)]
+
+    def deviations(n):
+        staged = stage_transactions(raw_rows(spark, rows[:n]), keep=("ingested_at",))
+        return {r.transaction_id: r.pit_stddev_amount for r in feat.point_in_time_features(staged, "2020-10-01 00:00:00").collect()}
+
+    whole = deviations(6)
+    for i in range(2, 6):
+        assert whole[str(i)] == pytest.approx(statistics.stdev(amounts[:i]), rel=1e-6)
+    assert deviations(4) == {key: whole[key] for key in "0123"}

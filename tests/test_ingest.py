@@ -1,6 +1,9 @@
 import csv
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardsentry.sources import csv_files
 from cardsentry.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 from cardsentry.plans.ingest import sample_rows
@@ -99,29 +102,47 @@ def test_files_in_storage_read_like_stored_lines(spark, tmp_path):
         (tmp_path / f).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
     read = csv_files.read_delivered_files(spark, str(tmp_path))
     got = sorted(tuple(r) for r in read.collect())
-    assert got == sorted(made_up_lines())
+    # The reader drops a byte-order mark itself.
+    assert got == sorted((f, n, line.removeprefix("\ufeff")) for f, n, line in made_up_lines())
     rows = sorted((tuple(r) for r in csv_files.parse_transactions(read).collect()), key=repr)
     assert rows == brute_force(made_up_lines())
 
 
-def test_column_guard(spark):
-    from pyspark.sql import types as ST
-
+def test_guard_names_every_missing_column(spark):
     from cardsentry.sources.tables import require_columns
 
-    def empty(cols):
-        return spark.createDataFrame([], ST.StructType([ST.StructField(c, ST.StringType()) for c in cols]))
+    frame = spark.range(1).select(*[F.lit("x").alias(c) for c in [*RAW_COLUMNS, "terminal"]])
+    assert require_columns(frame) is frame
+    with pytest.raises(ValueError, match="zip$") as error:
+        require_columns(frame.drop("zip", "dob").withColumnRenamed("job", "Job_"))
+    assert str(error.value).endswith("dob, job, zip")
+
 
-    require_columns(empty(RAW_COLUMNS))
-    require_columns(empty(RAW_COLUMNS + ["extra_1", "extra_2"]))
-    partial = [c for c in RAW_COLUMNS if c not in ("trans_num", "amt", "merchant")]
+def test_wide_file_over_several_splits(spark, tmp_path):
+    # Made-up deliveries: 100 columns, and more bytes than one split takes.
+    names = [f"extra_{i}" for i in range(78)] + RAW_COLUMNS
+    values = ["1"] * 78 + ["2020-01-02 03:04:05" if c == "trans_date_trans_time" else "7" for c in RAW_COLUMNS]
+    (tmp_path / "wide.csv").write_text("\n".join([",".join(names)] + [",".join(values)] * 500) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        require_columns(empty(partial))
-    except ValueError as err:
-        assert "Missing required columns" in str(err)
-        assert str(err).endswith("amt, merchant, trans_num")
-    else:
-        raise AssertionError("missing columns passed")
+        lines = csv_files.read_delivered_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 1
+        assert sorted(r.line_no for r in lines.collect()) == list(range(1, 502))
+        rows = csv_files.parse_transactions(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 500 and {r.trans_num for r in rows} == {"7"}
+
+
+def test_conform_keeps_typed_times(spark):
+    from cardsentry.sources.tables import conform_raw
+
+    time = dt.datetime(2020, 1, 2, 3, 4, 5, 678000)
+    frame = spark.range(1).select(*[
+        F.lit(time).cast("timestamp_ntz").cast("timestamp").alias(c) if c in ("trans_date_trans_time", "dob") else F.lit("1").alias(c) for c in RAW_COLUMNS])
+    row = conform_raw(frame).first()
+    assert (row.trans_date_trans_time, row.dob) == (time, time.date())
 
 
 def test_conform_and_full_refresh(spark):

@@ -10,34 +10,17 @@ def report(spark, tp, fp, fn, tn):
     return df.select(*[v.alias(k) for k, v in cols.items()]).first()
 
 
-# Confusion counts and asserted metrics, zero for undefined ratios.
-def test_perfect(spark):
-    r = report(spark, 100, 0, 0, 900)
-    assert (r.precision, r.recall, r.f1, r.accuracy) == (1.0, 1.0, 1.0, 1.0)
+def test_report_follows_the_counts(spark):
+    tp, fp, fn, tn = 7, 3, 14, 176
+    r = report(spark, tp, fp, fn, tn)
+    assert (r.precision, r.recall) == (round(tp / (tp + fp), 4), round(tp / (tp + fn), 4))
+    assert r.f1 == round(2 * tp / (2 * tp + fp + fn), 4)
+    assert (r.accuracy, r.specificity) == (round((tp + tn) / 200, 4), round(tn / (tn + fp), 4))
 
 
-def test_no_true_positives(spark):
-    r = report(spark, 0, 10, 5, 985)
-    assert (r.precision, r.recall, r.f1) == (0.0, 0.0, 0.0)
-
-
-def test_all_zero(spark):
-    r = report(spark, 0, 0, 0, 0)
-    assert (r.precision, r.recall, r.f1, r.accuracy) == (0.0, 0.0, 0.0, 0.0)
-
-
-def test_known_values(spark):
-    r = report(spark, 80, 20, 40, 860)
-    assert (r.precision, r.recall, r.f1) == (0.8, 0.6667, 0.7273)
-
-
-def test_f1_between_precision_and_recall(spark):
-    r = report(spark, 50, 5, 100, 845)
-    assert min(r.precision, r.recall) <= r.f1 <= max(r.precision, r.recall)
-
-
-def test_specificity(spark):
-    assert report(spark, 10, 30, 10, 70).specificity == 0.7
+def test_report_of_a_model_that_flags_nothing(spark):
+    r = report(spark, 0, 0, 9, 91)
+    assert (r.precision, r.recall, r.f1, r.accuracy, r.specificity) == (0, 0, 0, 0.91, 1)
 
 
 def test_null_on_zero_denominator(spark):

@@ -9,7 +9,7 @@ from cardsentry.operators.staging import stage_transactions
 from cardsentry.plans import quality as jobs
 from cardsentry.plans import quality_sql
 from compare import frames_match
-from conftest import duck
+from reference_db import duck
 from test_features import raw_rows
 
 
@@ -75,3 +75,32 @@ QUALITY_QUERIES = [
 @pytest.mark.parametrize("name,sql", QUALITY_QUERIES, ids=[n for n, _ in QUALITY_QUERIES])
 def test_quality_jobs_match_sql_statement(spark, odd, name, sql):
     assert frames_match(getattr(jobs, name)(spark, odd), duck(odd).sql(sql).df()) == []
+
+
+def test_digests_are_kept_apart_by_folder_and_survive_a_stop(spark, sf001, odd, monkeypatch):
+    from cardsentry.plans import risk as jobs
+    from cardsentry.sources import sinks
+
+    monkeypatch.setattr(jobs, "source_tag", lambda folder: "stop-" + folder.rsplit("/", 1)[-1])
+    append = sinks.append_parquet
+
+    def stop(frame, path):
+        if jobs.ALERT_OUTBOX in path:
+            raise RuntimeError("made up for the test: the run stops here")
+        append(frame, path)
+
+    monkeypatch.setattr(sinks, "append_parquet", stop)
+    with pytest.raises(RuntimeError):
+        jobs.send_alert_digest(spark, sf001).collect()
+    monkeypatch.setattr(sinks, "append_parquet", append)
+    jobs.send_alert_digest(spark, sf001).collect()
+    jobs.send_alert_digest(spark, odd).collect()
+
+    def sent(folder):
+        messages = spark.read.parquet(jobs._own_path(spark, folder, jobs.ALERT_OUTBOX))
+        return messages.count(), messages.select("batch").distinct().count()
+
+    assert sent(sf001)[0] == sent(sf001)[1] > 0
+    assert sent(odd)[0] > 0
+    ledger = jobs._ledger(spark, sf001).where("alerted_at > '2025-01-01'")
+    assert ledger.count() == ledger.select("trans_num").distinct().count() > 0
