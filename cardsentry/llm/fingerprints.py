@@ -100,7 +100,7 @@ def with_next_row(texts: DataFrame, derived: dict[str, Column]) -> DataFrame:
     shares = [i / fanout ** 2 for i in range(fanout ** 2)]
     edges = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 2 * fanout ** 2)).alias("e")).first()["e"] or [0] * fanout ** 2
     groups = [edges[i:i + fanout] for i in range(0, len(edges), fanout)]
-    reached = lambda array: F.size(F.filter(array, lambda edge: edge <= F.col("doc_id")))
+    reached = lambda array: F.size(F.filter(array, lambda edge: edge <= F.col("doc_id")))
     outer = F.greatest(F.lit(1), F.coalesce(reached(F.lit([g[0] for g in groups])), F.lit(1)))
     fine = F.element_at(F.array(*[F.lit(g) for g in groups]), outer)
     dealt = texts.withColumn("stretch", outer * (fanout + 1) + F.coalesce(reached(fine), F.lit(0)))

@@ -140,7 +140,7 @@ def _is_main(path: tuple[str, ...]) -> bool:
 
 def _varied(blocks: list, others: list[str], rng: np.random.Generator) -> list:
     """A page with its article renamed and boilerplate put in before, within or after it."""
-    pick = lambda items: items[int(rng.integers(len(items)))]
+    pick = lambda items: items[int(rng.integers(len(items)))]
     name = re.sub(r"\w+=", "", pick(_KEPT_NAMES))
     out = [((tuple(name if _name_parts(e)[:1] == ["article"] else e for e in path)), text, linked, _is_main(path)) for path, text, linked in blocks]
     main = next((path for path, _, _, label in out if label), ("html", "body"))

@@ -29,7 +29,7 @@ from cardsentry.llm.textarrays import Block
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that the tagger learns from at most.
 TRAINING_TEXTS = 1500
-HIDDEN, EPOCHS, BATCH, RATE = 24, 8, 64, 0.01
+HIDDEN, EPOCHS, BATCH, RATE = 24, 12, 64, 0.01
 MARGIN, WINDOW, STEP = 40, 96, 48
 TAGS = 1 + 2 * len(KINDS)
 _CHARACTERS = 97
@@ -198,7 +198,7 @@ class SpanTagger:
 
 def respell(kind: int, text: str, rng: np.random.Generator) -> str:
     """Another way to write the same personal data."""
-    pick = lambda *forms: forms[int(rng.integers(len(forms)))]
+    pick = lambda *forms: forms[int(rng.integers(len(forms)))]
     if kind == 0:
         at, dot = pick((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" @ ", "."), ("[at]", "."))
         name, _, domain = text.partition("@")
