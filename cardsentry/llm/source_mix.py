@@ -3,9 +3,10 @@
 Documents fall into cells of one source, language and topic.  Iterative
 proportional fitting rakes the cells' token weights: it scales them to the target
 shares of the sources, then of the languages, then of the topics, and repeats
-until all three hold.  The factor of a cell against the largest factor is the
+until all three hold.  A cell's factor against the largest common factor is the
 probability with which its documents are sampled, so the sample has the target
-shares and no document is repeated.  Only the table of cells is ever raked.
+shares and no document is repeated.  The rarest cells would need copies to reach
+theirs; they are taken whole.  Only the table of cells is ever raked.
 
 Everything is built from column expressions.
 """
@@ -22,6 +23,9 @@ from cardsentry.llm.frames import cut_lineage
 #: A dimension's target share of tokens is its own share to this power, then scaled to sum to 1.
 EVENNESS = 0.8
 ROUNDS = 6
+#: Cells with the highest factors that hold this share of tokens are taken whole, so that a
+#: rare cell doesn't thin out all others.
+RARE_SHARE = 0.01
 BYTES_PER_TOKEN = 4
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -62,11 +66,11 @@ def raked_factors(cells: DataFrame, targets: dict[str, DataFrame] | None = None)
         if targets and name in targets:
             frame = frame.join(targets[name].toDF(name, f"{name}_target"), name, "left").fillna(0.0, [f"{name}_target"])
         else:
-            share = F.sum("tokens").over(own) / total
+            share = F.try_divide(F.sum("tokens").over(own), total)
             # Each cell adds its part of the powered share, so that the parts of all cells sum to the scale.
             frame = (frame.withColumn("share", share)
-                     .withColumn("scale", F.sum(F.pow("share", F.lit(EVENNESS - 1)) * F.col("tokens")).over(everything) / total)
-                     .withColumn(f"{name}_target", F.pow("share", F.lit(EVENNESS)) / F.col("scale")).drop("share", "scale"))
+                     .withColumn("scale", F.try_divide(F.sum(F.when(F.col("share") > 0, F.pow("share", F.lit(EVENNESS - 1)) * F.col("tokens"))).over(everything), total))
+                     .withColumn(f"{name}_target", F.coalesce(F.try_divide(F.pow("share", F.lit(EVENNESS)), F.col("scale")), F.lit(0.0))).drop("share", "scale"))
     frame = cut_lineage(frame)
     for turn in range(ROUNDS):
         for name in DIMENSIONS:
@@ -74,7 +78,11 @@ def raked_factors(cells: DataFrame, targets: dict[str, DataFrame] | None = None)
             frame = frame.withColumn("factor", F.when(weight > 0, F.col("factor") * F.col(f"{name}_target") / weight).otherwise(0.0))
         if turn % 2:
             frame = cut_lineage(frame)
-    return frame.withColumn("probability", F.coalesce(F.col("factor") / F.max("factor").over(everything), F.lit(0.0))).select(*DIMENSIONS, "probability")
+    # The factor up to which the cells hold nearly all tokens stands for certainty.
+    below = F.sum("tokens").over(Window.partitionBy(F.lit(0)).orderBy("factor").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = F.min(F.when(F.col("below") >= (1 - RARE_SHARE) * total, F.col("factor"))).over(everything)
+    return (frame.withColumn("below", below).withColumn("whole", whole)
+            .select(*DIMENSIONS, F.least(F.lit(1.0), F.coalesce(F.try_divide("factor", "whole"), F.lit(0.0))).alias("probability")))
 
 
 def mix_probabilities(documents: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:

@@ -229,6 +229,14 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.sampled.sum() == pytest.approx(mixed.probability.sum(), rel=0.1)
 
 
+def test_mix_with_texts_that_weigh_nothing(spark):
+    empty = [(i, None, "xx", "none", None, None) for i in range(5)]
+    full = [(10 + i, prose(i, 30), "en", "s", None, None) for i in range(20)]
+    assert {r.probability for r in source_mix.mix_probabilities(spark.createDataFrame(empty, SCHEMA)).collect()} == {0.0}
+    mixed = source_mix.mix_probabilities(spark.createDataFrame(empty + full, SCHEMA)).collect()
+    assert {r.probability for r in mixed if r.doc_id >= 10} == {1.0}
+
+
 def test_fingerprints(documents):
     found = fingerprints.fingerprint_edits(documents).collect()
     rows = sorted(((r.doc_id, r.text or "") for r in documents.collect() if r.doc_id is not None))
