@@ -168,6 +168,17 @@ def extended_velocity_horizons(staged: DataFrame) -> DataFrame:
     return velocity_counts(staged, EXTENDED_HORIZONS)
 
 
+def acceleration_and_cross_features(staged: DataFrame) -> DataFrame:
+    """Whether the card's use speeds up (rows of the last 24 hours less those of
+    the 24 hours before), and the amount on weekends (0 on other days)."""
+    horizons = {"_day": 24 * tf.MICROS_PER_HOUR, "_two_days": 48 * tf.MICROS_PER_HOUR}
+    amount = F.col("transaction_amount")
+    return _with_counts(_keyed(staged), horizons).select(
+        "transaction_id", "customer_id", "transaction_timestamp",
+        (2 * F.col("_day") - F.col("_two_days")).alias("txns_acceleration"),
+        F.when(tf.is_weekend(F.col("transaction_timestamp")) | amount.isNull(), amount).otherwise(0.0).alias("weekend_amount"))
+
+
 def distance_and_sequence_features(staged: DataFrame) -> DataFrame:
     """Home-to-merchant distance and the category of the card's previous row.
 

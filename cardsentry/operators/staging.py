@@ -55,3 +55,13 @@ def latest_details(raw: DataFrame) -> DataFrame:
             .groupBy("trans_num").agg(pick.alias("_d"))
             .select("trans_num", "_d.customer_id", "_d.transaction_timestamp",
                     "_d.transaction_amount", "_d.merchant_category"))
+
+
+def with_details(scores: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows with a ``trans_num`` joined to the latest version of their transaction.
+
+    Only transactions that ``scores`` names are reduced to their latest version,
+    so filter ``scores`` first.
+    """
+    wanted = raw.join(scores.select("trans_num"), "trans_num", "left_semi")
+    return scores.join(latest_details(wanted), "trans_num", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import datasets as ds
 from cardsentry.operators.features import FEATURE_COLUMNS
-from cardsentry.plans.common import CUTOFF
+from cardsentry.plans.common import CUTOFF, staged_rows
 from cardsentry.plans.features import feature_rows
 from cardsentry.operators.scoring import empty_predictions
 from cardsentry.session import configure, output_path
@@ -16,13 +16,18 @@ from cardsentry.sources.tables import card_txns
 
 
 def training_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Labelled feature rows before the cutoff; raises when there are none."""
-    return ds.require_rows(ds.training_split(feature_rows(spark, data_dir), cutoff), "training split")
+    """Labelled feature rows before the cutoff; raises when there are none.
+
+    Every staged row has a feature row, so the staged rows tell whether there are any.
+    """
+    ds.require_rows(ds.training_split(staged_rows(spark, data_dir), cutoff), "training split")
+    return ds.training_split(feature_rows(spark, data_dir), cutoff)
 
 
 def scoring_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Feature rows from the cutoff on, label renamed; raises when none."""
-    return ds.require_rows(ds.scoring_split(feature_rows(spark, data_dir), cutoff), "scoring split")
+    ds.require_rows(ds.scoring_split(staged_rows(spark, data_dir), cutoff), "scoring split")
+    return ds.scoring_split(feature_rows(spark, data_dir), cutoff)
 
 
 def feature_set_rows(spark: SparkSession, data_dir: str, feature_set: str = "full_features") -> DataFrame:

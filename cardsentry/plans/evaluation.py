@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import evaluation as ev
-from cardsentry.operators.staging import latest_details
+from cardsentry.operators.staging import with_details
 from cardsentry.session import configure, output_path
 from cardsentry.sources import sinks
 from cardsentry.sources.tables import card_txns, model_scores
@@ -23,8 +23,7 @@ def full_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows joined to the latest version of their transaction."""
-    details = latest_details(card_txns(spark, data_dir))
-    return _scores(spark, data_dir).join(details, "trans_num", "left")
+    return with_details(_scores(spark, data_dir), card_txns(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +59,9 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each model's scored rows as its own table, compare the models,
     pick the winners and sweep cutoffs for the F1 winner."""
     scores = _scores(spark, data_dir)
-    for name, _, _ in ev.MODELS:
-        sinks.publish(scores.where(F.col("model_name") == name)
-                                .select("trans_num", "actual_fraud", "predicted_fraud",
-                                        "fraud_probability"),
-                                output_path(spark, f"predictions_{name.lower()}"))
+    sinks.publish(scores.where(F.col("model_name").isin([name for name, _, _ in ev.MODELS]))
+                  .select("model_name", "trans_num", "actual_fraud", "predicted_fraud", "fraud_probability"),
+                  output_path(spark, "predictions_by_model"), partition_by="model_name")
     comparison = ev.compare_models(scores)
     winners = ev.best_model(comparison)
     f1_winner = winners.where(F.col("criterion") == "f1").select("model_name")

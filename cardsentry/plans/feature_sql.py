@@ -179,3 +179,12 @@ SELECT merchant_name, n_rows, n_labelled, n_frauds, n_frauds::DOUBLE / n_labelle
 FROM m WHERE n_labelled >= 30
 ORDER BY fraud_rate DESC, n_frauds DESC, merchant_name LIMIT 20
 """
+
+ACCELERATION_AND_CROSS_FEATURES_SQL = """
+SELECT trans_num AS transaction_id, cc_num AS customer_id, trans_date_trans_time AS transaction_timestamp,
+       2 * (count(*) OVER w24 - 1) - (count(*) OVER w48 - 1) AS txns_acceleration,
+       CASE WHEN amt IS NULL OR isodow(trans_date_trans_time) >= 6 THEN amt ELSE 0 END AS weekend_amount
+FROM card_txns WHERE trans_num IS NOT NULL
+WINDOW w24 AS (PARTITION BY cc_num ORDER BY trans_date_trans_time RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW),
+       w48 AS (PARTITION BY cc_num ORDER BY trans_date_trans_time RANGE BETWEEN INTERVAL 48 HOURS PRECEDING AND CURRENT ROW)
+"""

@@ -87,6 +87,10 @@ def extended_velocity_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.extended_velocity_horizons(staged_rows(spark, data_dir))
 
 
+def acceleration_and_cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.acceleration_and_cross_features(staged_rows(spark, data_dir))
+
+
 def previous_transaction_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.previous_transaction_context(staged_rows(spark, data_dir))
 

@@ -20,12 +20,16 @@ from cardsentry.operators import datasets as ds
 from cardsentry.operators import evaluation as ev
 from cardsentry.operators import model as mdl
 from cardsentry.operators import quality, scoring
-from cardsentry.plans.common import CUTOFF, staged_rows
+from cardsentry.operators.features import build_fraud_features
+from cardsentry.operators.staging import stage_transactions
+from cardsentry.operators.transactions import reject_reason
+from cardsentry.plans import risk
+from cardsentry.plans.common import CUTOFF
 from cardsentry.plans.evaluation import full_model_scores
-from cardsentry.plans.features import build_fraud_features, published_features
+from cardsentry.plans.features import published_features
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
-from cardsentry.sources.tables import read_table, table_path
+from cardsentry.sources.tables import card_txns, read_table, table_path
 
 FULL_SET = "full_features"
 SEED = 42
@@ -271,25 +275,40 @@ def latest_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("training_date").desc(), "model_name"))
 
 
+def _existing_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The newest saved full model, also when the data has changed since; the first run trains one."""
+    path = sinks.latest_version(spark, _model_path(spark, data_dir, "FRAUD_MODEL"))
+    return mdl.load(path) if path else full_model(spark, data_dir)
+
+
 def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, publish the feature table, run the column tests (reported, never
-    stopping the run), gate on the rows, score the test period with the
-    existing full model into the predictions table and return the alert
-    candidates.  A failed gate stops the run before scoring (no output); the
-    run's status is appended to ``pipeline_runs``."""
-    staged = staged_rows(spark, data_dir, keep=())
-    features = build_fraud_features(spark, data_dir)
-    sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
-    gate = quality.quality_gate(staged).first().asDict()
-    status = "gate_failed" if not gate["passed"] else "scored"
-    if gate["passed"]:
-        test = ds.scoring_split(features, CUTOFF)
-        table = scoring.predictions_table(mdl.score(full_model(spark, data_dir), test))
-        path = sinks.publish(table, output_path(spark, PREDICTIONS))
-        result = scoring.alert_candidates(spark.read.parquet(path))
-    else:
-        result = scoring.alert_candidates(scoring.empty_predictions(staged))
-    run = spark.createDataFrame([(_now(), status, int(gate["total_rows"]))],
-                                "run_at timestamp_ntz, status string, rows_checked bigint")
-    sinks.append_parquet(run, output_path(spark, "pipeline_runs"))
-    return result
+    """The scheduled run: set unusable rows aside, build features, gate, score and alert.
+
+    Rows without a card or with a negative amount go to a quarantine table.
+    Column tests are reported and never stop the run; a failed gate stops it
+    before scoring, with no output.  Returns the alert candidates; the digest of
+    those not alerted before is queued.  ``pipeline_runs`` gets the status of
+    every run, failed ones too.
+    """
+    model = _existing_model(spark, data_dir)
+    status, checked = "failed", None
+    try:
+        raw = card_txns(spark, data_dir).where(F.col("trans_num").isNotNull()).withColumn("reason", reject_reason())
+        sinks.publish(raw.where(F.col("reason").isNotNull()), output_path(spark, "quarantined_transactions"))
+        staged = stage_transactions(raw.where(F.col("reason").isNull()), keep=("ingested_at",))
+        features = spark.read.parquet(sinks.publish(build_fraud_features(staged), output_path(spark, "scheduled_run_features")))
+        sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
+        gate = quality.quality_gate(staged).first()
+        checked = gate["total_rows"]
+        if not gate["passed"]:
+            status = "gate_failed"
+            return scoring.alert_candidates(scoring.empty_predictions(staged))
+        table = scoring.predictions_table(mdl.score(model, ds.scoring_split(features, CUTOFF)))
+        result = scoring.alert_candidates(spark.read.parquet(sinks.publish(table, output_path(spark, PREDICTIONS))))
+        sent = risk.settled_ledger(spark, data_dir).select(F.col("trans_num").alias("transaction_id"))
+        risk.send_digest(spark, data_dir, result.join(sent, "transaction_id", "left_anti").dropDuplicates(["transaction_id"]))
+        status = "scored"
+        return result
+    finally:
+        run = spark.createDataFrame([(_now(), status, checked)], "run_at timestamp_ntz, status string, rows_checked bigint")
+        sinks.append_parquet(run, output_path(spark, "pipeline_runs"))

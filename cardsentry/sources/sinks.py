@@ -23,12 +23,13 @@ def new_version(path: str, tag: str = "") -> str:
     return f"{path}/v={stamp}_{uuid.uuid4().hex[:8]}{suffix}"
 
 
-def publish(df: DataFrame, path: str, tag: str = "") -> str:
+def publish(df: DataFrame, path: str, tag: str = "", partition_by: str | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``path``;
     ``tag`` (for example the source it was built from) becomes part of the
-    version name.  Returns the version folder."""
+    version name, and each value of ``partition_by`` gets a folder of its own.
+    Returns the version folder."""
     version = new_version(path, tag)
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").parquet(version, partitionBy=partition_by)
     return version
 
 

@@ -123,6 +123,7 @@ FEATURE_QUERIES = [
     ("point_in_time_features", feature_sql.POINT_IN_TIME_FEATURES_SQL),
     ("build_fraud_features", feature_sql.BUILD_FRAUD_FEATURES_SQL),
     ("merchant_risk_ranking", feature_sql.MERCHANT_RISK_RANKING_SQL),
+    ("acceleration_and_cross_features", feature_sql.ACCELERATION_AND_CROSS_FEATURES_SQL),
 ]
 
 

@@ -84,3 +84,21 @@ def test_scheduled_run_scores_when_the_gate_passes(spark, odd, tmp_path):
     expected = (predictions.where("risk_category = 'high_risk' AND fraud_probability >= 0.9")
                 .count())
     assert len(alerts) == min(10, expected)
+
+
+def test_scheduled_run_sets_bad_rows_aside_and_alerts_once(spark, odd):
+    from cardsentry.plans import modeling, risk
+    from cardsentry.session import output_path
+    from cardsentry.sources import sinks
+
+    first, second = ({r.transaction_id for r in modeling.scheduled_scoring_run(spark, odd).collect()} for _ in range(2))
+    assert first == second
+    bad = spark.read.parquet(f"{odd}/card_txns.parquet").where("trans_num IS NOT NULL AND (cc_num IS NULL OR amt < 0)")
+    aside = sinks.read_latest(spark, output_path(spark, "quarantined_transactions"))
+    assert aside.count() == bad.count() > 0 and aside.where("reason IS NULL").isEmpty()
+    ledger = risk._ledger(spark, odd)
+    assert first <= {r.trans_num for r in ledger.collect()}
+    new = ledger.where("alerted_at > '2025-01-01'")
+    assert new.count() == new.select("trans_num").distinct().count()
+    runs = spark.read.parquet(output_path(spark, "pipeline_runs"))
+    assert {r.status for r in runs.collect()} == {"scored"}
