@@ -33,3 +33,10 @@ def test_feature_windows_never_partition_by_card_alone(spark, sf001):
 def test_threshold_sweep_does_not_expand_rows(spark, sf001):
     plan = physical_plan(evaluation.threshold_sweep(spark, sf001))
     assert "Expand" not in plan and "Generate" not in plan
+
+
+def test_alert_details_are_looked_up_for_the_top_candidates_only(spark, sf001):
+    from cardsentry.plans import risk
+
+    plan = risk.alert_candidates(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[trans_num.*\n(.*\n)*?.*Join LeftSemi", plan)
