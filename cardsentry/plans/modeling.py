@@ -193,9 +193,11 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
     """Per-class precision, recall and F1 of a full model fitted on part of
-    the training rows and measured on the held-out rest."""
+    the training rows and measured on the held-out rest, which a hash of the
+    transaction id picks, so that reruns and copies of a row agree."""
     train, _ = _split(spark, data_dir)
-    fit_rows, held = ds.labelled_binary(train).randomSplit([1 - holdout, holdout], seed=SEED)
+    rows, is_held = ds.labelled_binary(train), F.pmod(F.xxhash64("transaction_id"), F.lit(1000)) < round(1000 * holdout)
+    fit_rows, held = rows.where(~is_held), rows.where(is_held)
     model = mdl.train_classifier(fit_rows, FULL_SET, seed=SEED)
     return mdl.per_class_metrics(mdl.score(model, held), "is_fraud")
 
