@@ -1,4 +1,4 @@
-"""Shared pieces of the text jobs: per-text columns, lineage cuts and connected components."""
+"""Shared pieces of the text jobs: per-text columns, samples, lineage cuts and connected components."""
 
 from __future__ import annotations
 
@@ -36,6 +36,20 @@ def with_text_columns(texts: DataFrame, text_col: str, fields: str,
     return texts.select(read).mapInArrow(run, schema)
 
 
+def lowest_hashed(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """Up to ``size`` rows, those whose ids hash lowest.
+
+    Hashes spread evenly, so a first cut at twice the needed share leaves about
+    2 * ``size`` rows to sort, however many tasks read the table.
+    """
+    order = F.xxhash64(id_col)
+    known = rows.where(F.col(id_col).isNotNull())
+    total = known.count()
+    if total > 2 * size:
+        rows = known.where(order < F.lit(2 * size * 2**64 // total - 2**63))
+    return rows.orderBy(order, id_col).limit(size)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Write a frame to the cluster's shared checkpoint folder and continue from the copy."""
     checkpoint_dir(frame.sparkSession)

@@ -22,9 +22,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsentry.llm.frames import with_text_columns
+from cardsentry.llm.frames import lowest_hashed, with_text_columns
 from cardsentry.llm.quality_model import Adam
 from cardsentry.llm.recurrent import BiLstm, padded
 from cardsentry.llm.textarrays import Block, text_blocks, words
@@ -192,7 +191,7 @@ def _pages(block: Block) -> list[str]:
 
 def fit_labeller(pages: DataFrame, seed: int = 0) -> BlockLabeller:
     """Learn from up to ``TRAINING_PAGES`` pages, those whose addresses hash lowest."""
-    chosen = pages.where("html is not null").select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    chosen = lowest_hashed(pages.where("html is not null").select("page_id", "html"), "page_id", TRAINING_PAGES)
     sample = [page_blocks(row["html"]) for row in sorted(chosen.collect(), key=lambda row: (row["page_id"] or 0, row["html"]))]
     sample = [blocks[:200] for blocks in sample if blocks]
     rng = np.random.default_rng(seed)

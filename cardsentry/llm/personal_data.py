@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.frames import with_text_columns
+from cardsentry.llm.frames import lowest_hashed, with_text_columns
 from cardsentry.llm.quality_model import Adam
 from cardsentry.llm.recurrent import BiLstm
 from cardsentry.llm.textarrays import Block
@@ -217,8 +217,7 @@ def fit_tagger(documents: DataFrame, seed: int = 0) -> SpanTagger | None:
 
     Half of the examples have their spans respelled.  Without any span there is no tagger.
     """
-    sample = (documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
+    sample = lowest_hashed(documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text"), "doc_id", TRAINING_TEXTS)
 
     def compute(block: Block) -> list:
         return [[[text[a:b] for a, b in stretches(text)[:20]] for text in _texts(block)]]

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from cardsentry.llm import (byte_bpe, fingerprints, language_model, main_text, near_dups, passages, personal_data, quality_model,
+from cardsentry.llm import (byte_bpe, fingerprints, frames, language_model, main_text, near_dups, passages, personal_data, quality_model,
                             quality_rules, source_mix)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -258,6 +258,15 @@ def test_fingerprints_add_up(spark):
     assert whole["sum"] == whole["both"] and whole["rest"] == whole["a"]
 
 
+def test_sample_is_the_lowest_hashes(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("doc_id")).union(spark.sql("select null"))
+    for size in (50, 15_000, 30_000):
+        expected = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).collect()
+        assert frames.lowest_hashed(ids, "doc_id", size).collect() == expected
+
+
 def test_empty_tables(nothing, labels):
     assert near_dups.near_duplicates(nothing).count() == near_dups.without_near_duplicates(nothing).count() == 0
     for result in (personal_data.find_personal_data(nothing), quality_model.quality_scores(nothing, labels), passages.shared_passages(nothing),
