@@ -179,11 +179,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group: the one with the smallest id, once if rows repeat it."""
+    """Keep one document of each group: the one with the smallest id, once if rows repeat it.
+
+    Rows without an id can't stand for a group, so all of them stay.
+    """
     kept = near_duplicates(documents).where("kept").select("doc_id").distinct()
     once = documents.join(kept, "doc_id", "left_semi")
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
     single = once.join(repeated, "doc_id", "left_anti")
-    return single.union(once.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(single.columns))
+    chosen = single.union(once.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(single.columns))
+    return chosen.unionByName(documents.where("doc_id is null"))
 
 

@@ -72,7 +72,7 @@ def test_near_duplicates_match_all_pairs(documents):
     found = near_dups.near_duplicates(documents).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected
     kept = [r.doc_id for r in near_dups.without_near_duplicates(documents).collect()]
-    assert len(kept) == len(set(kept)) and {6, 8}.issubset(kept) and not {7, 9, 10}.intersection(kept)
+    assert len(kept) == len(set(kept)) and {6, 8, None}.issubset(kept) and not {7, 9, 10}.intersection(kept)
 
 
 def test_large_families_are_compared_in_parts(spark, monkeypatch):
