@@ -5,10 +5,11 @@ found by patterns.  A character-level bidirectional LSTM with a conditional rand
 field learns from these spans, and from respelled copies of them, to find forms
 that the patterns miss, such as ``ann [at] mail [dot] com``.
 
-All four kinds hold digits or an at sign nearby, so the tagger reads the stretches
-around those characters and skips text that has neither.  Long stretches are read
-in overlapping windows; the scores of each character are averaged over its windows
-and the best sequence of tags is chosen over the whole stretch at once.
+Whatever the tagger proposes must hold digits, or an at sign or the word "at" with a
+dotted name after it.  So it reads the stretches around all of these, and skips only
+text where no proposal could stand.  Long stretches are read in overlapping windows;
+the scores of each character are averaged over its windows and the best sequence of
+tags is chosen over the whole stretch at once.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_TEXTS = 1500
 HIDDEN, EPOCHS, BATCH, RATE = 24, 12, 64, 0.01
 MARGIN, WINDOW, STEP = 40, 96, 48
+#: Longest name before the at sign that mail systems accept.
+LOCAL_SIZE = 64
 TAGS = 1 + 2 * len(KINDS)
 _CHARACTERS = 97
 
@@ -39,7 +42,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ANCHOR = re.compile(r"[0-9@]+")
+_AT = r"(?:@|\bat\b\s*+[\])}>]?)\s*+"
+_HOST = r"[\w-]+(?:\s*+(?:\.|(?:[\[({<]\s*+)?\bdot\b\s*+[\])}>]?)\s*+[\w-]+)+"
+_SPELLED = re.compile(rf"[\w.%+-]+\s*+(?:[\[({{<]\s*+)?{_AT}{_HOST}")
+_ANCHOR = re.compile(rf"[0-9]+|{_AT}{_HOST}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -66,7 +72,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         else:
             free = at + 1
         at = text.find("@", free)
-    if _ANCHOR.search(text):
+    if re.search("[0-9]", text):
         spans += [(1, *m.span()) for m in _IP.finditer(text) if _is_ip(m.groups())]
         spans += [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
         spans += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -77,7 +83,7 @@ def _is_plausible(kind: int, text: str) -> bool:
     """Whether a tagged span in an unusual form has the parts that its kind needs."""
     digits = _digits(text)
     if kind == 0:
-        return re.fullmatch(r"[\w.%+-]+\s*(@|[\[({<]?\s*\bat\b\s*[\])}>]?)\s*[\w-]+(\s*(\.|[\[({<]?\s*\bdot\b\s*[\])}>]?)\s*[\w-]+)+", text) is not None
+        return _SPELLED.fullmatch(text) is not None
     if kind == 1:
         parts = re.findall(r"[0-9]+", text)
         return len(parts) == 4 and _is_ip(parts)
@@ -87,15 +93,15 @@ def _is_plausible(kind: int, text: str) -> bool:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of a text within reach of a digit or an at sign."""
-    out: list[list[int]] = []
+    """Parts of a text that can hold personal data, each with some text around it."""
+    out: list[tuple[int, int]] = []
     for found in _ANCHOR.finditer(text):
-        low, high = max(0, found.start() - MARGIN), min(len(text), found.end() + MARGIN)
-        if out and low <= out[-1][1]:
-            out[-1][1] = high
-        else:
-            out.append([low, high])
-    return [tuple(pair) for pair in out]
+        before = MARGIN if found[0][0].isdigit() else MARGIN + LOCAL_SIZE
+        low, high = max(0, found.start() - before), min(len(text), found.end() + MARGIN)
+        while out and low <= out[-1][1]:
+            low = min(low, out.pop()[0])
+        out.append((low, high))
+    return out
 
 
 def _one_hot(text: str) -> np.ndarray:
@@ -213,14 +219,14 @@ def respell(kind: int, text: str, rng: np.random.Generator) -> str:
 
 
 def fit_tagger(documents: DataFrame, seed: int = 0) -> SpanTagger | None:
-    """Learn from stretches of up to ``TRAINING_TEXTS`` texts with digits or at signs, those whose ids hash lowest.
+    """Learn from all stretches of up to ``TRAINING_TEXTS`` texts with digits or at signs, those whose ids hash lowest.
 
     Half of the examples have their spans respelled.  Without any span there is no tagger.
     """
     sample = lowest_hashed(documents.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text"), "doc_id", TRAINING_TEXTS)
 
     def compute(block: Block) -> list:
-        return [[[text[a:b] for a, b in stretches(text)[:20]] for text in _texts(block)]]
+        return [[[text[a:b] for a, b in stretches(text)] for text in _texts(block)]]
 
     rows = sorted(with_text_columns(sample, "text", "parts array<string>", compute).collect(), key=lambda row: (row["doc_id"] or 0, row["parts"]))
     rng, texts, tags = np.random.default_rng(seed), [], []

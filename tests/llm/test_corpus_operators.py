@@ -197,6 +197,28 @@ def test_tagger_finds_other_spellings(spark):
     assert masked.count(None) == 1 and all("<EMAIL>" in t and "<PHONE>" in t and "@" not in t for t in masked if t)
 
 
+def test_addresses_without_digits_are_found_and_masked(spark):
+    plain = [f"{prose(i, 8)} {name(i)}@mail{i % 9}.example.com {prose(i + 1, 9)}" for i in range(700)]
+    # Addresses made up for the test, far from any digit or at sign.
+    people = [name(7000 + i).split(".")[0] for i in range(100)]
+    hidden = [f"{person} [at] mail [dot] example [dot] com" for person in people]
+    texts = plain + [f"{prose(i, 30)} {address} {prose(i + 1, 30)}" for i, address in enumerate(hidden)]
+    frame = spark.createDataFrame([(i, text, None, None, None, None) for i, text in enumerate(texts)], SCHEMA)
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame).collect()}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame).collect()}
+    starts = {i: texts[i].index(address) for i, address in enumerate(hidden, len(plain))}
+    assert sum(spans[i] == f"email:{at}:{at + len(hidden[i - len(plain)])}" for i, at in starts.items()) >= 80
+    assert sum(masked[i] == texts[i].replace(hidden[i - len(plain)], "<EMAIL>") for i in starts) >= 80
+
+
+def test_stretches_hold_whole_addresses():
+    long = f"{'a' * 60} [at] research [dot] {'b' * 50} [dot] example [dot] com"
+    text = f"{prose(1, 40)} {long} {prose(2, 40)}"
+    (low, high), = personal_data.stretches(text)
+    assert long in text[low:high] and len(text) > high - low
+    assert personal_data.stretches("we met at the station " * 9) == []
+
+
 def test_shared_passages(spark, documents):
     shared = prose(50, 60)
     rows = [(i, f"{prose(60 + i, 90 + i)} {shared} {prose(80 + i, 70)}", None, None, None, None) for i in range(8)]
