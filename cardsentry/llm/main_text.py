@@ -33,12 +33,16 @@ TRAINING_PAGES = 400
 PATH_SIZE, WORD_SIZE = 192, 16
 FEATURES = PATH_SIZE + WORD_SIZE + 2
 HIDDEN, EPOCHS, BATCH, RATE = 24, 12, 16, 0.01
+#: Blocks that the network reads at once, unless a single page has more.
+BATCH_BLOCKS = 20_000
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_SAME = frozenset("p li dt dd tr td th option".split())
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: The tags of a head may be left out, so what belongs in one is removed piece by piece.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|</?head(?=[\s/>])[^>]*>|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+                     r"|<(script|style|noscript|template|title|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _WHITE = re.compile(r"\s+")
@@ -163,6 +167,7 @@ class BlockLabeller:
             # Pages of similar length go together, in random order.
             order = sorted(range(len(pages)), key=lambda i: len(pages[i]) * rng.uniform(0.8, 1.2))
             parts = np.array_split(np.array(order), max(1, len(order) // BATCH))
+            parts = [some for part in parts for some in np.array_split(part, min(len(part), 1 + len(part) * max(len(pages[i]) for i in part) // BATCH_BLOCKS))]
             for k in rng.permutation(len(parts)):
                 x, mask = padded([pages[i] for i in parts[k]])
                 y, _ = padded([labels[i][:, None] for i in parts[k]])
@@ -176,7 +181,7 @@ class BlockLabeller:
         order = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
         while order:
             # As many pages at once as the longest of them allows.
-            part = order[-max(1, min(128, 20_000 // len(pages[order[-1]]))):]
+            part = order[-max(1, min(128, BATCH_BLOCKS // len(pages[order[-1]]))):]
             del order[-len(part):]
             scores, _ = self.network.forward(*padded([pages[i] for i in part]))
             for k, i in enumerate(part):
@@ -190,10 +195,10 @@ def _pages(block: Block) -> list[str]:
 
 
 def fit_labeller(pages: DataFrame, seed: int = 0) -> BlockLabeller:
-    """Learn from up to ``TRAINING_PAGES`` pages, those whose addresses hash lowest."""
+    """Learn from all blocks of up to ``TRAINING_PAGES`` pages, those whose addresses hash lowest."""
     chosen = lowest_hashed(pages.where("html is not null").select("page_id", "html"), "page_id", TRAINING_PAGES)
     sample = [page_blocks(row["html"]) for row in sorted(chosen.collect(), key=lambda row: (row["page_id"] or 0, row["html"]))]
-    sample = [blocks[:200] for blocks in sample if blocks]
+    sample = [blocks for blocks in sample if blocks]
     rng = np.random.default_rng(seed)
     others = [text for blocks in sample for _, text, _ in blocks] or ["text"]
     labelled = [[(*block, _is_main(block[0])) for block in blocks] for blocks in sample]

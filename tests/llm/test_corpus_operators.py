@@ -242,6 +242,24 @@ def test_main_text(spark):
     assert found[60].n_chars == found[61].n_chars == 0
 
 
+def test_pages_without_closing_tags_keep_their_blocks():
+    texts = lambda page: [text for _, text, _ in main_text.page_blocks(page)]
+    whole = main_text.page_blocks("<html><head><meta charset=x><title>T</title></head><body><p>One</p><p>Two</p></body></html>")
+    assert [text for _, text, _ in whole] == ["One", "Two"]
+    assert main_text.page_blocks("<html><head><meta charset=x><title>T</title><body><p>One</p><p>Two</p></body></html>") == whole
+    assert texts("<head><title>T</title><p>One") == ["One"]
+    assert texts("<p>One</p><svg viewBox='0 0 1 1' class=\"a>b\"/><p>Two</p><svg><text>x</text></svg><svg/><p>Three") == ["One", "Two", "Three"]
+    assert texts("<header>One</header><svg-icon></svg-icon><p>Two") == ["One", "Two"]
+
+
+def test_main_text_learns_from_whole_pages(spark, monkeypatch):
+    page = "<article>" + "<p>word</p>" * 300 + "</article><footer>us</footer>"
+    learned = []
+    monkeypatch.setattr(main_text.BlockLabeller, "fit", lambda self, pages, labels, seed=0: learned.extend(labels))
+    main_text.fit_labeller(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert len(learned[0]) == 301 and not learned[0][-1]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "x" * (40 + i % 50), "en" if i % 3 else "fr", "big" if i % 5 else "small", None, None) for i in range(3000)]
     mixed = source_mix.mix_probabilities(spark.createDataFrame(rows, SCHEMA),
