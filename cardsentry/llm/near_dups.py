@@ -138,7 +138,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     nothing.  Rows that repeat an id are compared by their own texts.  A null id
     stays null; its text still links others.  Other columns are ignored.
     """
-    documents = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = _grouped(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """Set identity (``node``), group (``root``, null without words) and component of every row."""
     rows = cut_lineage(with_text_columns(documents, "text", "n_shingles long, node long, bands array<long>", _signatures))
     sets = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("node")
             .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
@@ -173,21 +178,28 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
               .withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))
     lowest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-    return (placed.join(lowest, "root", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return placed.join(lowest, "root", "left").select("doc_id", "n_shingles", "node", "root", component.alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group: the one with the smallest id, once if rows repeat it.
+    """Keep one document of each group: the one with the smallest id.
 
-    Rows without an id can't stand for a group, so all of them stay.
+    Rows that repeat an id are judged by their own texts, so each can stand for
+    another group.  Texts without words have no duplicates, and rows without an id
+    can't stand for a group, so all of these stay.
     """
-    kept = near_duplicates(documents).where("kept").select("doc_id").distinct()
-    once = documents.join(kept, "doc_id", "left_semi")
-    repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = once.join(repeated, "doc_id", "left_anti")
-    chosen = single.union(once.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(single.columns))
-    return chosen.unionByName(documents.where("doc_id is null"))
-
-
+    first = _grouped(documents.select("doc_id", "text")).where("doc_id = component_id")
+    # Several texts of one id can be in the same group; one of them stands for it.
+    chosen = cut_lineage(first.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.*")
+                         .union(first.where("root is null").select("doc_id", F.lit(None).cast("long"))))
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = documents.join(chosen, "doc_id", "left_semi").join(repeated, "doc_id", "left_anti")
+
+    def own_sets(block: Block) -> list:
+        sets, bounds = shingle_sets(block)
+        return [np.diff(bounds), _set_ids(sets, bounds)]
+
+    several = with_text_columns(documents.join(repeated, "doc_id", "left_semi"), "text", "own_shingles long, own_node long", own_sets, keep_text=True)
+    worded = several.where("own_shingles > 0").join(chosen.select("doc_id", F.col("node").alias("own_node")), ["doc_id", "own_node"], "left_semi")
+    several = worded.dropDuplicates(["doc_id", "own_node"]).unionByName(several.where("own_shingles = 0"))
+    return single.select(documents.columns).union(several.select(documents.columns)).union(documents.where("doc_id is null"))

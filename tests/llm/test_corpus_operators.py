@@ -71,8 +71,19 @@ def test_near_duplicates_match_all_pairs(documents):
     expected = sorted(((row.doc_id, len(s), lowest[g] if row.doc_id is not None else None) for row, s, g in zip(rows, sets, group, strict=True)), key=str)
     found = near_dups.near_duplicates(documents).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected
-    kept = [r.doc_id for r in near_dups.without_near_duplicates(documents).collect()]
-    assert len(kept) == len(set(kept)) and {6, 8, None}.issubset(kept) and not {7, 9, 10}.intersection(kept)
+    # Every group keeps one row, which has its lowest id; texts without words and rows without an id all stay.
+    kept = [(r.doc_id, r.text) for r in near_dups.without_near_duplicates(documents).collect()]
+    group_of = {(row.doc_id, row.text): g for row, g in zip(rows, group, strict=True)}
+    worded = [(group_of[key], key[0]) for key in kept if key[0] is not None and WORD.search(key[1] or "")]
+    assert sorted(worded) == sorted((g, i) for g, i in lowest.items() if i is not None and sets[g])
+    assert len(kept) - len(worded) == sum(row.doc_id is None or not s for row, s in zip(rows, sets, strict=True))
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    texts = [(1, prose(1, 50)), (2, prose(1, 50)), (2, prose(2, 50)), (2, prose(2, 50)), (3, prose(3, 50)), (3, prose(4, 50)), (4, ""), (4, None)]
+    frame = spark.createDataFrame([(*row, None, None, None, None) for row in texts], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in near_dups.without_near_duplicates(frame).collect()]
+    assert sorted(kept, key=str) == sorted([texts[0], texts[2], *texts[4:]], key=str)
 
 
 def test_large_families_are_compared_in_parts(spark, monkeypatch):
