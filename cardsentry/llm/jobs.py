@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsentry.llm import (byte_bpe, fingerprints, language_model, main_text, near_dups, passages, personal_data, quality_model,
-                            quality_rules, source_mix)
+from cardsentry.llm import (byte_bpe, fingerprints, language_model, licenses, main_text, near_dups, passages, personal_data,
+                            quality_model, quality_rules, source_mix)
 from cardsentry.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy."""
     return fingerprints.fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
