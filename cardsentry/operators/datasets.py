@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.operators.ranking import exclusive_prefix, with_value_bucket
+from cardsentry.session import cut_lineage
+
 # Predictors of the four nested feature sets, in model input order.
 BASELINE_PREDICTORS = ["transaction_amount", "customer_avg_amount", "amount_z_score",
                        "hour_of_day", "merchant_category"]
@@ -59,6 +62,62 @@ def feature_set_rows(train: DataFrame, feature_set: str = "full_features") -> Da
     return train.select("transaction_id", *FEATURE_SETS[feature_set], "is_fraud")
 
 
+# Features made of floating-point sums, whose last digits depend on the order of the rows.
+SUMMED_FEATURES = ["customer_avg_amount", "customer_stddev_amount", "amount_z_score"]
+
+
+def rows_digest(rows: DataFrame, staged: DataFrame) -> str:
+    """Digest of a set of feature rows that doesn't depend on their order.
+
+    Repeated rows count.  Instead of the features that sum amounts up, the exact
+    sums of the card's staged amounts enter, so that equal data always has an equal digest.
+    """
+    amount = F.col("transaction_amount").cast("decimal(18,4)")
+    sums = (staged.groupBy("customer_id").agg(F.count(amount).alias("_n"), F.sum(amount).alias("_sum"), F.sum(amount * amount).alias("_squares"))
+            .withColumnRenamed("customer_id", "_card"))
+    exact = [c for c in rows.columns if c not in SUMMED_FEATURES]
+    joined = rows.join(sums, F.col("customer_id") == F.col("_card"), "left")
+    # A null is skipped by the hash, so each row's pattern of nulls enters too.
+    columns = [*exact, "_n", "_sum", "_squares", F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in exact])]
+    sums = joined.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]).first()
+    return ":".join(str(value) for value in sums)
+
+
+def feature_drift(features: DataFrame, cutoff: str) -> DataFrame:
+    """How far each predictor of the full set has moved between training and scoring rows.
+
+    Numbers are binned at the exact deciles of the training rows, flags and categories
+    by value, and NULL is a bin of its own.  ``drift`` is the population stability
+    index over the bins.  All predictors share one pass: rows become counts per
+    (feature, value), and a value's bin follows from how many training values are smaller.
+    """
+    period = ((F.col("transaction_timestamp") < _ts_cutoff(cutoff)).cast("int"))
+    rows = features.where((period == 0) | F.col("is_fraud").isNotNull())
+    types = dict(features.dtypes)
+    number = lambda f: F.round(F.col(f).cast("double"), 6) if types[f] not in ("string", "boolean") else F.lit(None).cast("double")
+    word = lambda f: F.col(f).cast("string") if types[f] in ("string", "boolean") else F.lit(None).cast("string")
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), number(f).alias("number"), word(f).alias("word"))
+                                for f in FEATURE_SETS["full_features"]]))
+    counts = cut_lineage(rows.select(period.alias("_old"), values).groupBy("feature", "number", "word")
+                         .agg(F.sum("_old").alias("base"), F.count_if(F.col("_old") == 0).alias("new")))
+
+    numbers = counts.where("number IS NOT NULL")
+    sizes = numbers.groupBy("feature").agg(F.sum("base").alias("_size"))
+    ranked = exclusive_prefix(with_value_bucket(numbers, "number"), ["feature"], "number", "_bucket", ["base"]).join(sizes, "feature")
+    # The k-th edge is below a value when at least k tenths of the training values are.
+    decile = F.least(F.lit(9), F.when(F.col("_size") > 0, F.floor(10 * F.col("base_before") / F.col("_size"))).otherwise(0))
+    binned = (ranked.select("feature", decile.cast("string").alias("bin"), "base", "new")
+              .union(counts.where("number IS NULL").select("feature", "word", "base", "new")))
+    bins = binned.groupBy("feature", "bin").agg(F.sum("base").alias("base"), F.sum("new").alias("new"))
+    totals = bins.groupBy("feature").agg(F.sum("base").alias("_base"), F.sum("new").alias("_new"))
+    share = lambda part, total: F.try_divide(F.col(part).cast("double"), F.col(total))
+    shares = bins.join(totals, "feature").select("feature", "bin", share("base", "_base").alias("b"), share("new", "_new").alias("n"))
+    b, n = (F.when(F.col(c).isNotNull(), F.greatest(F.col(c), F.lit(0.0001))) for c in "bn")
+    missing = lambda c: F.coalesce(F.max(F.when(F.col("bin").isNull(), F.col(c))), F.when(F.count(c) > 0, 0.0))
+    return shares.groupBy("feature").agg(missing("b").alias("base_null_share"), missing("n").alias("new_null_share"),
+                                         F.sum((n - b) * F.log(n / b)).alias("drift"))
+
+
 def dataset_profile(df: DataFrame, name: str, label: str = "is_fraud",
                     ts: str = "transaction_timestamp") -> DataFrame:
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.functions import metrics as m
+from cardsentry.session import cut_lineage
 from cardsentry.operators.ranking import exact_quantiles, exclusive_prefix, with_value_bucket
 
 # The project's four models, in comparison order, with feature set and real
@@ -136,7 +137,7 @@ def _score_counts(scores: DataFrame) -> DataFrame:
 def roc_auc(scores: DataFrame) -> DataFrame:
     """Exact ROC AUC: the share of (positive, negative) pairs where the
     positive scores higher, ties counting one half."""
-    counts = with_value_bucket(_score_counts(scores), "_p")
+    counts = with_value_bucket(cut_lineage(_score_counts(scores)), "_p")
     return _auc(exclusive_prefix(counts, ["model_name"], "_p", "_bucket", ["_neg"]), scores)
 
 

@@ -14,6 +14,7 @@ from cardsentry.functions import features as ff
 from cardsentry.functions import timefns as tf
 from cardsentry.operators import profiles, timeline
 from cardsentry.operators.timeline import BUCKET, CARD_KEY, CARD_NULL, MICROS
+from cardsentry.session import cut_lineage
 
 FEATURE_COLUMNS = [
     "transaction_id", "customer_id", "transaction_timestamp", "transaction_amount",
@@ -194,10 +195,8 @@ def distance_and_sequence_features(staged: DataFrame) -> DataFrame:
         F.col("_prev_category").alias("previous_category"))
 
 
-def point_in_time_features(staged: DataFrame, cutoff: str) -> DataFrame:
-    """Leak-free profiles: card amount mean and deviation over strictly
-    earlier instants, and merchant fraud rates from rows before ``cutoff``."""
-    keyed = _keyed(staged)
+def _with_prior_amounts(keyed: DataFrame) -> DataFrame:
+    """Add ``_avg`` and ``_std``: mean and sample deviation of the card's amounts at strictly earlier instants."""
     # Sums are taken around the card's first amount: it is never later than the
     # row, and where all earlier amounts are equal the deviation is exactly 0.
     amount = F.col("transaction_amount")
@@ -211,11 +210,36 @@ def point_in_time_features(staged: DataFrame, cutoff: str) -> DataFrame:
     n, s, ss = F.col("_pn"), F.col("_ps"), F.col("_pss")
     mean = F.when(n > 0, F.col("_shift") + s / n)
     var = F.when(n > 1, F.greatest(F.lit(0.0), (ss - s * s / n) / (n - 1)))
-    std = F.sqrt(var)
+    return moments.withColumns({"_avg": mean, "_std": F.sqrt(var)}).drop("_shift", "_pn", "_ps", "_pss")
+
+
+def point_in_time_features(staged: DataFrame, cutoff: str) -> DataFrame:
+    """Leak-free profiles: card amount mean and deviation over strictly
+    earlier instants, and merchant fraud rates from rows before ``cutoff``."""
     rates = profiles.merchant_fraud_rate_before(staged, cutoff)
-    out = moments.withColumns({"pit_avg_amount": mean, "pit_stddev_amount": std})
-    return out.join(rates, "merchant_name", "left").select(
-        "transaction_id", "customer_id", "pit_avg_amount", "pit_stddev_amount",
-        ff.amount_z_score(F.col("transaction_amount"), F.col("pit_avg_amount"),
-                          F.col("pit_stddev_amount")).alias("pit_amount_z_score"),
+    return _with_prior_amounts(_keyed(staged)).join(rates, "merchant_name", "left").select(
+        "transaction_id", "customer_id", F.col("_avg").alias("pit_avg_amount"), F.col("_std").alias("pit_stddev_amount"),
+        ff.amount_z_score(F.col("transaction_amount"), F.col("_avg"), F.col("_std")).alias("pit_amount_z_score"),
         "train_merchant_fraud_rate")
+
+
+# Predictors that see later rows or the row's own label.
+LEAKING = ["customer_avg_amount", "amount_z_score", "is_different_city", "merchant_fraud_rate"]
+
+
+def with_leak_free_features(staged: DataFrame, cutoff: str) -> DataFrame:
+    """The feature table with a ``leak_free_`` twin of each predictor in ``LEAKING``.
+
+    The card's mean, deviation and home city come from its rows at strictly earlier
+    instants, the merchant's fraud rate from the training rows of other transactions.
+    As in the whole-history profiles, rows without a card have no card values.
+    """
+    keyed = timeline.prior_mode(_with_prior_amounts(_keyed(staged)), "transaction_city", "_city")
+    has_card = F.col("customer_id").isNotNull()
+    twins = {
+        "leak_free_customer_avg_amount": F.when(has_card, F.col("_avg")),
+        "leak_free_amount_z_score": ff.amount_z_score(F.col("transaction_amount"), F.when(has_card, F.col("_avg")), F.when(has_card, F.col("_std"))),
+        "leak_free_is_different_city": ff.is_different_city(F.col("transaction_city"), F.when(has_card, F.col("_city")))}
+    rows = keyed.withColumns(twins).drop("_avg", "_std", "_city", *_PRIVATE)
+    rows = cut_lineage(profiles.with_other_rows_fraud_rate(rows, cutoff, "leak_free_merchant_fraud_rate"))
+    return build_fraud_features(rows, extra=tuple(f"leak_free_{name}" for name in LEAKING))

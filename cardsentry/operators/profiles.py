@@ -39,6 +39,18 @@ def merchant_fraud_rate_before(staged: DataFrame, cutoff: str) -> DataFrame:
         "merchant_fraud_rate", "train_merchant_fraud_rate")
 
 
+def with_other_rows_fraud_rate(staged: DataFrame, cutoff: str, name: str) -> DataFrame:
+    """Add ``name``: the mean label of the merchant's training rows that have another transaction id."""
+    keys = ["merchant_name", "transaction_id"]
+    rows = staged.where((F.col("transaction_timestamp") < F.lit(cutoff).cast("timestamp_ntz")) & F.col("is_fraud").isNotNull())
+    own = rows.where(F.col("merchant_name").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_own_n"), F.sum("is_fraud").alias("_own_sum"))
+    every = own.groupBy("merchant_name").agg(F.sum("_own_n").alias("_all_n"), F.sum("_own_sum").alias("_all_sum"))
+    others = F.col("_all_n") - F.coalesce("_own_n", F.lit(0))
+    rate = F.when(others > 0, (F.col("_all_sum") - F.coalesce("_own_sum", F.lit(0))) / others)
+    return (staged.join(own, keys, "left").join(every, "merchant_name", "left")
+            .withColumn(name, rate).drop("_own_n", "_own_sum", "_all_n", "_all_sum"))
+
+
 def merchant_risk_ranking(staged: DataFrame, min_labelled: int = 30, top: int = 20) -> DataFrame:
     """The ``top`` merchants by fraud rate among those with at least
     ``min_labelled`` rows labelled 0 or 1 (ties: more frauds, then name),

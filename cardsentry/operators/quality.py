@@ -6,6 +6,8 @@ counts are partial-aggregated per task before any shuffle.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +50,19 @@ def quality_gate_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
         ((F.col("negative_amounts") == 0) & (F.col("null_customers") == 0)).alias("passed"))
 
 
-def enforce_gate(gate_row) -> None:
-    """Stop the run when the gate failed; warn about repeated ids."""
-    import warnings
+def warn_of_repeats(gate_row) -> None:
+    """Warn when transaction ids repeat, which doesn't fail the gate."""
+    repeated = gate_row["total_rows"] - gate_row["unique_transactions"]
+    if repeated:
+        warnings.warn(f"{repeated} repeated transaction ids", stacklevel=2)
 
+
+def enforce_gate(gate_row) -> None:
+    """Stop the run when the gate failed."""
     if not gate_row["passed"]:
         raise QualityGateFailed(
             f"quality gate failed: {gate_row['negative_amounts']} negative amounts, "
             f"{gate_row['null_customers']} missing customers")
-    unique = gate_row["unique_transactions"] if "unique_transactions" in gate_row else None
-    if unique is not None and unique < gate_row["total_rows"]:
-        warnings.warn(f"{gate_row['total_rows'] - unique} repeated transaction ids", stacklevel=2)
 
 
 def duplicate_ids(staged: DataFrame, column: str = "transaction_id") -> DataFrame:

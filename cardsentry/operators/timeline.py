@@ -157,6 +157,31 @@ def previous_row_context(keyed: DataFrame, order: list[str], amount: str,
     return out.drop(*drop)
 
 
+def prior_mode(keyed: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the card's most frequent non-NULL ``value`` strictly before each
+    row's instant (ties: the smallest value), or NULL.
+
+    A value's running count only grows, so the most frequent value so far is the
+    one with the largest running count seen so far: two running aggregates, each per
+    bucket with what earlier buckets contribute.
+    """
+    w = Window.partitionBy(CARD_KEY, CARD_NULL, BUCKET, value).orderBy(MICROS).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(CARD_KEY, CARD_NULL, value).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = (keyed.where(F.col(value).isNotNull()).groupBy(CARD_KEY, CARD_NULL, BUCKET, value).agg(F.count(F.lit(1)).alias("_bn"))
+              .select(CARD_KEY, CARD_NULL, BUCKET, value, F.sum("_bn").over(earlier).alias("_before")))
+    counted = keyed.withColumn("_within", F.count(value).over(w)).join(before, [CARD_KEY, CARD_NULL, BUCKET, value], "left")
+    reached = -(F.col("_within") + F.coalesce("_before", F.lit(0)))
+    counted = counted.withColumn("_lead", F.when(F.col(value).isNotNull(), F.struct(reached.alias("n"), F.col(value).alias("value"))))
+
+    summary = (counted.groupBy(CARD_KEY, CARD_NULL, BUCKET).agg(F.min("_lead").alias("_lead"))
+               .select(CARD_KEY, CARD_NULL, BUCKET,
+                       F.min("_lead").over(_card_bucket_window().rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_lead")))
+    within = F.min("_lead").over(_bucket_window().orderBy(MICROS).rangeBetween(Window.unboundedPreceding, -1))
+    joined = counted.withColumn("_lead_in", within).join(summary, [CARD_KEY, CARD_NULL, BUCKET], "left")
+    lead = F.least("_lead_in", "_earlier_lead")
+    return joined.withColumn(name, lead["value"]).drop("_within", "_before", "_lead", "_lead_in", "_earlier_lead")
+
+
 def prior_amount_moments(keyed: DataFrame, amount: str, shift: str) -> DataFrame:
     """Count, sum and sum of squares of the card's non-NULL amounts strictly
     before each row's instant (same-instant rows excluded).

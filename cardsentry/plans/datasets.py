@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators import datasets as ds
 from cardsentry.operators.features import FEATURE_COLUMNS
 from cardsentry.plans.common import CUTOFF, staged_rows
-from cardsentry.plans.features import feature_rows
+from cardsentry.plans.features import feature_rows, published_features
 from cardsentry.operators.scoring import empty_predictions
 from cardsentry.session import configure, output_path
 from cardsentry.sources import sinks
@@ -50,6 +50,11 @@ def class_distribution(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF)
     return ds.class_distribution(ds.training_split(feature_rows(spark, data_dir), cutoff))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has moved from the training to the scoring period."""
+    return ds.feature_drift(published_features(spark, data_dir), CUTOFF)
+
+
 def feature_distribution_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.feature_distribution_by_label(feature_rows(spark, data_dir))
 

@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import datasets as ds
+from cardsentry.operators import features as feat
 from cardsentry.operators import evaluation as ev
 from cardsentry.operators import model as mdl
 from cardsentry.operators import quality, scoring
-from cardsentry.operators.features import build_fraud_features
 from cardsentry.operators.staging import stage_transactions
 from cardsentry.operators.transactions import reject_reason
 from cardsentry.plans import risk
-from cardsentry.plans.common import CUTOFF
+from cardsentry.plans.common import CUTOFF, staged_rows
 from cardsentry.plans.evaluation import full_model_scores
-from cardsentry.plans.features import published_features
+from cardsentry.plans.features import published_features, source_tag
 from cardsentry.session import output_path
 from cardsentry.sources import sinks
 from cardsentry.sources.tables import card_txns, read_table, table_path
@@ -36,6 +36,7 @@ SEED = 42
 FOLD_CUTOFFS = ["2020-07-01", "2020-08-01", "2020-09-01", "2020-10-01"]
 REGISTRY = "model_registry"
 EXPERIMENTS = "ml_experiments"
+SAVED_MODELS = "saved_models"
 PREDICTIONS = "fct_fraud_predictions"
 
 
@@ -76,10 +77,10 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def _fit_full(spark: SparkSession, data_dir: str, train: DataFrame) -> PipelineModel:
+def _fit_full(spark: SparkSession, data_dir: str, train: DataFrame) -> tuple[PipelineModel, str]:
+    """The fitted full model and the folder that it was saved in."""
     model = mdl.train_classifier(train, FULL_SET, seed=SEED)
-    mdl.save(model, _model_path(spark, data_dir, "FRAUD_MODEL"), _data_tag(spark, data_dir))
-    return model
+    return model, mdl.save(model, _model_path(spark, data_dir, "FRAUD_MODEL"), _data_tag(spark, data_dir))
 
 
 def full_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -88,13 +89,21 @@ def full_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     if path is not None:
         return mdl.load(path)
     train, _ = _split(spark, data_dir)
-    return _fit_full(spark, data_dir, train)
+    return _fit_full(spark, data_dir, train)[0]
 
 
-def _registry(spark: SparkSession, data_dir: str) -> str:
-    path = output_path(spark, REGISTRY)
-    sinks.seeded_log(spark, path, read_table(spark, data_dir, REGISTRY))
-    return path
+def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An append-only log of this data folder: the rows shipped with it and all appended since."""
+    return sinks.seeded_log(spark, _log_path(spark, data_dir, name), read_table(spark, data_dir, name))
+
+
+def _log_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, f"{name}/{source_tag(data_dir)}")
+
+
+def _append(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> None:
+    _log(spark, data_dir, name)  # takes over the shipped rows first
+    sinks.append_log(rows, _log_path(spark, data_dir, name))
 
 
 def _registry_row(spark: SparkSession, train: DataFrame, test_scores: DataFrame,
@@ -118,18 +127,76 @@ def _registry_row(spark: SparkSession, train: DataFrame, test_scores: DataFrame,
 
 def train_fraud_model(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     """Fit the full model, save it, score the test rows and append a
-    registry row.  Returns transaction_id, fraud_probability, predicted_fraud."""
+    registry row.  The saved model's folder and a digest of its training rows are
+    logged under the same version.  Returns transaction_id, fraud_probability,
+    predicted_fraud."""
+    clock = clock or _now()
     train, test = _split(spark, data_dir)
-    model = _fit_full(spark, data_dir, train)
+    model, folder = _fit_full(spark, data_dir, train)
     scored = mdl.score(model, test)
     path = sinks.publish(scored.select("transaction_id", "actual_fraud", "fraud_probability",
                                        "predicted_fraud"), output_path(spark, "full_model_test_scores"))
     scores = spark.read.parquet(path)
-    sinks.append_log(_registry_row(spark, train, scores, clock or _now()),
-                     _registry(spark, data_dir))
+    row = _registry_row(spark, train, scores, clock)
+    digest = ds.rows_digest(train, staged_rows(spark, data_dir, keep=()))
+    sinks.append_parquet(row.select("model_name", "model_version", F.lit(folder).alias("folder"), F.lit(digest).alias("training_digest")),
+                         _log_path(spark, data_dir, SAVED_MODELS))
+    _append(spark, data_dir, REGISTRY, row)
     return scores.select("transaction_id", "fraud_probability", "predicted_fraud")
 
 
+def _current_version(spark: SparkSession, data_dir: str):
+    """The newest registered version of the full model whose saved model exists, or None."""
+    saved = _log_path(spark, data_dir, SAVED_MODELS)
+    if not sinks.table_exists(spark, saved):
+        return None
+    versions = _log(spark, data_dir, REGISTRY).where("model_name = 'FRAUD_MODEL'").join(spark.read.parquet(saved), ["model_name", "model_version"])
+    newest = versions.orderBy(F.col("training_date").desc(), F.col("model_version").desc(), F.col("folder").desc()).toLocalIterator()
+    return next((row for row in newest if sinks.path_exists(spark, row.folder)), None)
+
+
+def retrain_fraud_model(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """Train and register a new version of the full model if its training rows have changed.
+
+    They are compared with those of the current version by a digest that ignores
+    their order.  Returns the version that is current afterwards, as registered, with
+    the test AUC of its saved model.  A second run on unchanged data trains nothing.
+    """
+    train, test = _split(spark, data_dir)
+    current = _current_version(spark, data_dir)
+    if current is None or current.training_digest != ds.rows_digest(train, staged_rows(spark, data_dir, keep=())):
+        train_fraud_model(spark, data_dir, clock)
+        current = _current_version(spark, data_dir)
+    auc = mdl.auc(mdl.score(mdl.load(current.folder), test), "actual_fraud")
+    return spark.createDataFrame(
+        [(current.model_name, current.model_version, current.training_date, current.training_data_size, current.fraud_rate, auc)],
+        "model_name string, model_version string, training_date timestamp_ntz, training_data_size bigint, fraud_rate double, test_auc double")
+
+
+def leak_free_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What feature leakage does to the model: the same learner on whole-history
+    and on leak-free features, both measured on the same test rows."""
+    rows = feat.with_leak_free_features(staged_rows(spark, data_dir), CUTOFF)
+    rows = spark.read.parquet(sinks.publish(rows, output_path(spark, "leak_free_features")))
+
+    def scores(basis):
+        own = rows if basis == "whole_history" else rows.withColumns({name: F.col(f"leak_free_{name}") for name in feat.LEAKING})
+        train, test = ds.labelled_binary(ds.training_split(own, CUTOFF)), ds.scoring_split(own, CUTOFF)
+        scored = mdl.score(mdl.train_classifier(train, FULL_SET, seed=SEED), ds.labelled_binary(test, "actual_fraud"))
+        scored = scored.select(F.lit(basis).alias("model_name"), "actual_fraud", "predicted_fraud", "fraud_probability")
+        return spark.read.parquet(sinks.publish(scored, output_path(spark, f"leakage_scores_{basis}")))
+
+    whole, leak_free = _in_parallel(scores, ["whole_history", "leak_free"])
+    both = whole.union(leak_free)
+    n_train = F.lit(ds.labelled_binary(ds.training_split(rows, CUTOFF)).count())
+    counts = ev.confusion_matrix(both).join(ev.roc_auc(both), "model_name")
+    ratio = lambda part, whole: F.try_divide(part.cast("double"), whole)
+    tp, fp, fn = (F.col(name) for name in ("tp", "fp", "fn"))
+    return counts.select(F.col("model_name").alias("feature_basis"), n_train.cast("bigint").alias("train_rows"),
+                         (F.col("n_pos") + F.col("n_neg")).alias("test_rows"), F.col("n_pos").alias("test_frauds"), "auc",
+                         ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + fn).alias("recall"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 def train_feature_set_experiments(spark: SparkSession, data_dir: str,
                                   clock: dt.datetime | None = None) -> DataFrame:
     """One model per nested feature set on the same training rows, each
@@ -167,17 +234,15 @@ def _experiment_rows(spark: SparkSession, clock: dt.datetime, n: int, rate) -> D
 
 
 def _append_experiments(spark: SparkSession, data_dir: str, clock: dt.datetime, n: int, rate) -> DataFrame:
-    path = output_path(spark, EXPERIMENTS)
-    sinks.seeded_log(spark, path, read_table(spark, data_dir, EXPERIMENTS))
     rows = _experiment_rows(spark, clock, n, rate)
-    sinks.append_log(rows, path)
+    _append(spark, data_dir, EXPERIMENTS, rows)
     return rows
 
 
 def log_experiments(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     """Append one experiment record per feature set with the training size
     and fraud rate (rows labelled 0 or 1 before the cutoff)."""
-    train, _ = _split(spark, data_dir)
+    train = ds.require_rows(ds.training_split(_features(spark, data_dir), CUTOFF), "training split")
     stats = ds.labelled_binary(train).agg(F.count(F.lit(1)).alias("n"),
                                           F.count_if(F.col("is_fraud") == 1).alias("pos")).first()
     rate = stats["pos"] / stats["n"] if stats["n"] else None
@@ -263,7 +328,7 @@ def evaluate_and_register_model(spark: SparkSession, data_dir: str,
     train = ds.training_split(features, CUTOFF)
     row = _registry_row(spark, train, full_model_scores(spark, data_dir), clock or _now())
     written = spark.read.parquet(sinks.publish(row, output_path(spark, "registered_version")))
-    sinks.append_log(written, _registry(spark, data_dir))
+    _append(spark, data_dir, REGISTRY, written)
     return written
 
 
@@ -277,10 +342,16 @@ def latest_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("training_date").desc(), "model_name"))
 
 
+class NoTrainedModel(RuntimeError):
+    """A run that only scores found no saved model."""
+
+
 def _existing_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The newest saved full model, also when the data has changed since; the first run trains one."""
+    """The newest saved full model, also when the data has changed since."""
     path = sinks.latest_version(spark, _model_path(spark, data_dir, "FRAUD_MODEL"))
-    return mdl.load(path) if path else full_model(spark, data_dir)
+    if path is None:
+        raise NoTrainedModel(f"no saved model for {data_dir}; train one first")
+    return mdl.load(path)
 
 
 def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,20 +359,22 @@ def scheduled_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a card or with a negative amount go to a quarantine table.
     Column tests are reported and never stop the run; a failed gate stops it
-    before scoring, with no output.  Returns the alert candidates; the digest of
+    before scoring, with no output.  Repeated ids give a warning.  The run trains
+    nothing and fails where no model was saved.  Returns the alert candidates; the digest of
     those not alerted before is queued.  ``pipeline_runs`` gets the status of
     every run, failed ones too.
     """
-    model = _existing_model(spark, data_dir)
     status, checked = "failed", None
     try:
+        model = _existing_model(spark, data_dir)
         raw = card_txns(spark, data_dir).where(F.col("trans_num").isNotNull()).withColumn("reason", reject_reason())
         sinks.publish(raw.where(F.col("reason").isNotNull()), output_path(spark, "quarantined_transactions"))
         staged = stage_transactions(raw.where(F.col("reason").isNull()), keep=("ingested_at",))
-        features = spark.read.parquet(sinks.publish(build_fraud_features(staged), output_path(spark, "scheduled_run_features")))
+        features = spark.read.parquet(sinks.publish(feat.build_fraud_features(staged), output_path(spark, "scheduled_run_features")))
         sinks.publish(quality.data_tests(staged), output_path(spark, "data_test_results"))
         gate = quality.quality_gate(staged).first()
         checked = gate["total_rows"]
+        quality.warn_of_repeats(gate)
         if not gate["passed"]:
             status = "gate_failed"
             return scoring.alert_candidates(scoring.empty_predictions(staged))

@@ -15,11 +15,14 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """The gate's one-row result.  With ``enforce`` the run stops (raises
-    ``QualityGateFailed``) when it fails and warns about repeated ids."""
-    gate = q.quality_gate(_staged(spark, data_dir))
+    """The gate's one-row result, written as it was checked.  Repeated ids give a
+    warning.  With ``enforce`` a run that may not go on stops here (raises
+    ``QualityGateFailed``)."""
+    gate = spark.read.parquet(sinks.publish(q.quality_gate(_staged(spark, data_dir)), output_path(spark, "quality_gate")))
+    row = gate.first()
+    q.warn_of_repeats(row)
     if enforce:
-        q.enforce_gate(gate.first().asDict())
+        q.enforce_gate(row)
     return gate
 
 

@@ -99,7 +99,7 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
 
 
 def read_delivered_files(spark, path: str) -> DataFrame:
-    """Delivered CSV files in storage as (file_name, line_no, line) rows.
+    """Delivered CSV files in storage as (file_name, line_no, line) rows, named by their whole path.
 
     Large files are read in splits by many tasks.  Lines are numbered within
     their split, and each split adds the line counts of those before it.  The
@@ -107,12 +107,12 @@ def read_delivered_files(spark, path: str) -> DataFrame:
     stored line table does.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
-    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
-              .select("_path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    within = F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_order"))
-    return (lines.withColumn("_within", within).join(splits, ["_path", "_split"])
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
+              .select("file_name", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("_order"))
+    return (lines.withColumn("_within", within).join(splits, ["file_name", "_split"])
             .select("file_name", (F.col("_before") + F.col("_within")).cast("int").alias("line_no"), "line"))

@@ -51,6 +51,13 @@ def latest_version(spark: SparkSession, path: str, tag: str = "") -> str | None:
     return max(done, key=lambda c: c.rsplit("/", 1)[-1]) if done else None
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Add the success marker to a version folder whose writer doesn't, such as a saved model's."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """Last modification time of a file or folder (epoch milliseconds)."""
     jvm = spark.sparkContext._jvm

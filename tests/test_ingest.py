@@ -103,7 +103,7 @@ def test_files_in_storage_read_like_stored_lines(spark, tmp_path):
     read = csv_files.read_delivered_files(spark, str(tmp_path))
     got = sorted(tuple(r) for r in read.collect())
     # The reader drops a byte-order mark itself.
-    assert got == sorted((f, n, line.removeprefix("\ufeff")) for f, n, line in made_up_lines())
+    assert got == sorted((f"file:{tmp_path}/{f}", n, line.removeprefix("\ufeff")) for f, n, line in made_up_lines())
     rows = sorted((tuple(r) for r in csv_files.parse_transactions(read).collect()), key=repr)
     assert rows == brute_force(made_up_lines())
 
@@ -160,3 +160,14 @@ def test_conform_and_full_refresh(spark):
     assert spark.read.parquet(version).columns == RAW_COLUMNS
     assert (r.trans_num, r.amt, r.zip, r.dob) == ("t1", 12.5, None, dt.date(1990, 12, 31))
     assert r.trans_date_trans_time == dt.datetime(2020, 1, 2, 3, 4, 5)
+
+
+def test_files_of_one_name_in_two_folders_load_once_each(spark, tmp_path):
+    from cardsentry.sources.tables import RAW_COLUMNS
+
+    header = ",".join(["", *RAW_COLUMNS])
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.csv").write_text(f"{header}\n0,{folder}" + "," * 21 + "\n")
+    table = csv_files.parse_transactions(csv_files.read_delivered_files(spark, f"{tmp_path}/*/*.csv"))
+    assert sorted(row.trans_num for row in table.collect()) == ["a", "b"]

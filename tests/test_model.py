@@ -74,6 +74,7 @@ def test_scheduled_run_scores_when_the_gate_passes(spark, odd, tmp_path):
        .coalesce(1).write.parquet(f"{clean}/card_txns.parquet")
     for name in ("model_scores", "alert_ledger", "model_registry", "ml_experiments"):
         shutil.copy(f"{odd}/{name}.parquet", f"{clean}/{name}.parquet")
+    modeling.full_model(spark, clean)
     alerts = modeling.scheduled_scoring_run(spark, clean).collect()
     predictions = sinks.read_latest(spark, output_path(spark, modeling.PREDICTIONS))
     assert predictions.count() > 0
@@ -91,6 +92,7 @@ def test_scheduled_run_sets_bad_rows_aside_and_alerts_once(spark, odd):
     from cardsentry.session import output_path
     from cardsentry.sources import sinks
 
+    modeling.full_model(spark, odd)
     first, second = ({r.transaction_id for r in modeling.scheduled_scoring_run(spark, odd).collect()} for _ in range(2))
     assert first == second
     bad = spark.read.parquet(f"{odd}/card_txns.parquet").where("trans_num IS NOT NULL AND (cc_num IS NULL OR amt < 0)")
@@ -100,5 +102,5 @@ def test_scheduled_run_sets_bad_rows_aside_and_alerts_once(spark, odd):
     assert first <= {r.trans_num for r in ledger.collect()}
     new = ledger.where("alerted_at > '2025-01-01'")
     assert new.count() == new.select("trans_num").distinct().count()
-    runs = spark.read.parquet(output_path(spark, "pipeline_runs"))
-    assert {r.status for r in runs.collect()} == {"scored"}
+    runs = spark.read.parquet(output_path(spark, "pipeline_runs")).orderBy("run_at", ascending=False)
+    assert {r.status for r in runs.limit(2).collect()} == {"scored"}
