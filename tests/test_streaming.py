@@ -1,3 +1,4 @@
+import collections
 import tempfile
 
 from pyspark.sql import functions as F
@@ -57,31 +58,74 @@ def test_stream_scores_equal_batch_scores_when_all_rows_arrive_at_once(spark, od
     assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
 
 
-def test_stream_scores_with_carried_history_equal_batch_scores(spark, odd):
-    """Files delivered in time order (no late rows): every row's history has
-    arrived before it, so arrival-time features equal whole-table features,
-    including previous-row values carried from beyond the 7-day look-back."""
+def deliver_by_arrival(spark, raw, cuts):
+    """Write ``raw`` as arrival files, split at the times ``cuts`` of ``ingested_at``."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for low, high in zip(["2000-01-01", *cuts], [*cuts, "2100-01-01"], strict=True):
+        raw.where((F.col("ingested_at") >= low) & (F.col("ingested_at") < high)).coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+def plain_look_back(rows):
+    """Counts, minutes and new-maximum flag of each row over the card's rows that arrived no later."""
+    cards = collections.defaultdict(list)
+    for row in rows:
+        cards[row.cc_num].append(row)
+    found = []
+    first_null = lambda value: (value is not None, value)
+    order = lambda r: tuple(map(first_null, (r.trans_date_trans_time, r.trans_num, r.amt, r.ingested_at, r.merchant, r.category, r.city, r.state,
+                                             r.merch_lat, r.merch_long, r.dob, r.is_fraud)))
+    for card in cards.values():
+        card.sort(key=order)
+        for i, row in enumerate(card):
+            arrived = [r.ingested_at <= row.ingested_at for r in card]
+            since = lambda days: sum(ok and 0 <= (row.trans_date_trans_time - r.trans_date_trans_time).total_seconds() <= days * 86400
+                                     for r, ok in zip(card, arrived, strict=True)) - 1
+            earlier = [r for r, ok in zip(card[:i], arrived, strict=False) if ok]
+            minute = lambda r: int(r.trans_date_trans_time.timestamp() // 60)
+            largest = max([r.amt for r in earlier if r.amt is not None], default=0)
+            found.append((row.trans_num, row.ingested_at, since(1), since(7), minute(row) - minute(earlier[-1]) if earlier else None,
+                          row.amt is not None and row.amt > largest))
+    return sorted(found, key=str)
+
+
+def test_arrival_features_match_rows_arrived_so_far(spark, odd):
+    from cardsentry.operators import profiles
+    from cardsentry.streaming import arrival_features
+
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet").where("trans_num IS NOT NULL")
+    busy = raw.groupBy("cc_num").count().orderBy("count").limit(40).select("cc_num")
+    raw = raw.join(busy, raw.cc_num.eqNullSafe(busy.cc_num), "left_semi").persist()
+    staged = stage_transactions(raw)
+    static = profiles.customer_profile(staged), profiles.merchant_fraud_rate(staged)
+    landing = deliver_by_arrival(spark, raw, ["2019-06-01", "2020-02-01", "2020-09-15"])
+    found = arrival_features.run(spark, landing, raw.schema, *static, max_files_per_trigger=1)
+    columns = ["transaction_id", "ingested_at", "txns_last_24h", "txns_last_7d", "minutes_since_last_txn", "is_new_max_amount"]
+    rows = lambda frame: sorted((tuple(row) for row in frame.select(columns).collect()), key=str)
+    expected = plain_look_back(raw.collect())
+    assert rows(found) == expected
+    # A restart reads nothing twice, and other batch boundaries change nothing.
+    assert rows(arrival_features.run(spark, landing, raw.schema, *static)) == expected
+    assert rows(arrival_features.run(spark, deliver_by_arrival(spark, raw, ["2020-05-05"]), raw.schema, *static)) == expected
+
+
+def test_stream_scores_equal_batch_scores_without_late_rows(spark, odd):
+    """Where every row arrives at its own time, arrival features are those of the whole table."""
     from cardsentry.operators import datasets as ds
     from cardsentry.operators import model as mdl
     from cardsentry.operators import profiles
     from cardsentry.streaming import scoring
 
-    raw = spark.read.parquet(f"{odd}/card_txns.parquet").where(F.col("trans_date_trans_time").isNotNull())
+    raw = spark.read.parquet(f"{odd}/card_txns.parquet").withColumn("ingested_at", F.col("trans_date_trans_time"))
     staged = stage_transactions(raw, keep=("ingested_at",))
     features = feat.build_fraud_features(staged)
-    model = mdl.train_classifier(ds.training_split(features, "2020-10-01 00:00:00"), "full_features",
-                                 num_trees=10)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    for lo, hi in (("2019-01-01", "2019-09-01"), ("2019-09-01", "2020-06-01"), ("2020-06-01", "2021-01-01")):
-        raw.where((F.col("trans_date_trans_time") >= lo) & (F.col("trans_date_trans_time") < hi)) \
-           .coalesce(1).write.mode("append").parquet(landing)
-    streamed = scoring.run(spark, landing, raw.schema, model, profiles.customer_profile(staged),
-                           profiles.merchant_fraud_rate(staged), max_files_per_trigger=1)
+    model = mdl.train_classifier(ds.training_split(features, "2020-10-01 00:00:00"), "full_features", num_trees=10)
+    # Rows of one card and time see each other on arrival, but not so in the trailing order; both are in one file.
+    landing = deliver_by_arrival(spark, raw, ["2019-09-01", "2020-06-01"])
+    got = scoring.run(spark, landing, raw.schema, model, profiles.customer_profile(staged), profiles.merchant_fraud_rate(staged), max_files_per_trigger=1)
     cols = ["transaction_id", "transaction_timestamp", "transaction_amount", "fraud_probability"]
     batch = mdl.score(model, features).select(*cols)
-    got = streamed.select(*cols)
-    assert streamed.select("scored_batch").distinct().count() == 3
-    assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+    assert got.select(cols).exceptAll(batch).isEmpty() and batch.exceptAll(got.select(cols)).isEmpty()
 
 
 def test_streams_over_an_empty_landing_folder(spark, odd):
