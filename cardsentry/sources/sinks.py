@@ -113,6 +113,23 @@ def append_log(df: DataFrame, path: str) -> None:
     append_parquet(df, f"{path}/rows")
 
 
+def append_once(df: DataFrame, path: str, batch: str) -> None:
+    """Add a batch of rows to the log at ``path`` unless it already has that batch.
+
+    A batch counts once its folder is complete, so a writer that stopped midway
+    writes it again and one that repeats itself adds nothing.
+    """
+    if latest_version(df.sparkSession, f"{path}/batches/{batch}") is None:
+        publish(df, f"{path}/batches/{batch}")
+
+
+def read_once_log(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
+    """The log at ``path``: the rows shipped with the data (``seed``) and each batch appended since."""
+    versions = [latest_version(spark, batch) for batch in subfolders(spark, f"{path}/batches")]
+    start = latest_version(spark, f"{path}/seed") or publish(seed, f"{path}/seed")
+    return spark.read.parquet(start, *filter(None, versions))
+
+
 def write_single_csv(df: DataFrame, path: str) -> str:
     """One headered CSV file in a new version folder (for small extracts
     such as samples); returns the folder."""

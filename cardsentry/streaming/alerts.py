@@ -1,11 +1,9 @@
 """Critical alerts raised once per transaction as scores arrive.
 
-The full model's critical rows (probability at or above 0.9, so high risk)
-that are not in the shipped alert ledger are deduplicated on the
-transaction id with ``dropDuplicates``: the alerted ids live in the
-streaming state store (partitioned by id, saved with the checkpoint), so a
-rescored copy, or a restart, raises no second alert.  Alerts and all
-critical candidates go to exactly-once Parquet file sinks.
+The full model's critical rows (probability at or above 0.9, so high risk) go to the
+alert ledger that the batch alert run writes too, so no transaction is alerted twice,
+whichever comes first.  Each micro-batch is appended under its own number: a batch
+that is replayed after a stop adds nothing, and one that was cut off is written again.
 """
 
 from __future__ import annotations
@@ -14,47 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.risk import CRITICAL_FROM, risk_category
+from cardsentry.plans.risk import record_alerts
+from cardsentry.sources.tables import read_table
 from cardsentry.streaming import common
 
-CANDIDATES = "candidates"
-ALERTS = "alerts"
+CHANNEL = "stream"
 FULL_MODEL = "FRAUD_MODEL"
-_CANDIDATE_SCHEMA = "trans_num string, fraud_probability double, scored_at timestamp_ntz"
-_ALERT_SCHEMA = _CANDIDATE_SCHEMA + ", alerted_at timestamp_ntz"
 
 
 def critical_rows(scores: DataFrame) -> DataFrame:
     p = F.col("fraud_probability")
-    return (scores.where((F.col("model_name") == FULL_MODEL) & (p >= CRITICAL_FROM)
-                         & (risk_category(p) == "high_risk"))
-            .select("trans_num", "fraud_probability", "scored_at"))
-
-
-def alert_stream(scores: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Arriving critical rows never alerted before, one per transaction."""
-    known = ledger.select("trans_num").distinct()
-    return (critical_rows(scores).join(known, "trans_num", "left_anti")
-            .dropDuplicates(["trans_num"])
-            .withColumn("alerted_at", F.localtimestamp().cast("timestamp_ntz")))
-
-
-def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerted transactions with their highest critical probability."""
-    # Explicit schemas: a sink that has committed no file yet reads as empty.
-    alerts = (spark.read.schema(_ALERT_SCHEMA).parquet(f"{root}/{ALERTS}")
-              .select("trans_num").distinct())
-    best = (spark.read.schema(_CANDIDATE_SCHEMA).parquet(f"{root}/{CANDIDATES}").groupBy("trans_num")
-            .agg(F.max("fraud_probability").alias("fraud_probability")))
-    return alerts.join(best, "trans_num", "inner")
-
-
-def run(spark: SparkSession, landing: str, schema, ledger: DataFrame,
-        max_files_per_trigger: int | None = None) -> DataFrame:
-    root = common.state_root(spark, "alerts", landing)
-    scores = common.read_arrivals(spark, landing, schema, max_files_per_trigger)
-    for name, df in ((CANDIDATES, critical_rows(scores)), (ALERTS, alert_stream(scores, ledger))):
-        query = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
-                 .option("checkpointLocation", common.checkpoint_location(spark, f"alerts_{name}", landing))
-                 .outputMode("append").start())
-        common.run_available(query)
-    return current_alerts(spark, root)
+    return scores.where((F.col("model_name") == FULL_MODEL) & (p >= CRITICAL_FROM) & (risk_category(p) == "high_risk"))
+
+
+def run(spark: SparkSession, landing: str, schema, data_dir: str, max_files_per_trigger: int | None = None, desk: str = "") -> DataFrame:
+    """Alert on the scores that arrive in ``landing`` (until caught up).
+
+    The ledger and the transactions' cards are those of ``data_dir``.  Returns every
+    transaction alerted since the ledger was shipped, with its highest critical probability so far.
+    """
+    job = f"alerts{desk}"
+    root = common.state_root(spark, job, landing)
+    cards = read_table(spark, data_dir, "card_txns").select("trans_num", "cc_num", "ingested_at")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("trans_num").agg(F.max("fraud_probability").alias("fraud_probability"))
+        found = spark.read.parquet(common.write_batch(best, root, "candidates", batch_id))
+        wanted = cards.join(found, "trans_num", "left_semi").groupBy("trans_num").agg(F.max_by("cc_num", "ingested_at").alias("cc_num"))
+        record_alerts(spark, data_dir, found.join(wanted, "trans_num", "left"), CHANNEL, f"{CHANNEL}-{root.rsplit('/', 1)[-1]}-{batch_id}", desk)
+
+    query = (critical_rows(common.read_arrivals(spark, landing, schema, max_files_per_trigger)).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", common.checkpoint_location(spark, job, landing)).start())
+    common.run_available(query)
+    candidates = common.read_batches(spark, root, "candidates")
+    if candidates is None:
+        return spark.createDataFrame([], "trans_num string, fraud_probability double")
+    shipped = read_table(spark, data_dir, "alert_ledger").select("trans_num")
+    return candidates.join(shipped, "trans_num", "left_anti").groupBy("trans_num").agg(F.max("fraud_probability").alias("fraud_probability"))
