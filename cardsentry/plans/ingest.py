@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.operators.datasets import dataset_profile
 from cardsentry.session import configure, output_path
 from cardsentry.sources import csv_files, sinks
 from cardsentry.sources.tables import card_txns, conform_raw, read_table
@@ -41,6 +42,24 @@ def load_delivered_files(spark: SparkSession, files_path: str) -> DataFrame:
     return load_lines(spark, csv_files.read_delivered_files(spark, files_path))
 
 
+def load_csv_file(spark: SparkSession, path: str) -> DataFrame:
+    """The first load: one CSV file of any size becomes the raw transactions table.
+
+    The header is checked first, so a file that lacks required columns raises
+    ``ValueError`` and leaves the present table as it is.  Many tasks read the file, each a
+    stretch of whole lines.  The rows, frauds and fraud rate loaded are logged.
+    """
+    configure(spark)
+    lines = csv_files.read_delivered_files(spark, path)
+    missing = sorted({name for row in csv_files.required_columns_report(lines).collect() for name in row.missing})
+    if missing:
+        raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
+    table = spark.read.parquet(sinks.publish(csv_files.parse_transactions(lines), output_path(spark, RAW_TABLE)))
+    found = dataset_profile(table, RAW_TABLE, ts="trans_date_trans_time").first()
+    log.info("loaded %d rows with %d frauds (rate %s) from %s", found.n_rows, found.n_frauds, found.fraud_rate, path)
+    return table
+
+
 def load_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Load (file_name, line_no, line) rows into the raw table."""
     report_path = sinks.publish(csv_files.required_columns_report(lines),

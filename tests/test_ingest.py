@@ -171,3 +171,21 @@ def test_files_of_one_name_in_two_folders_load_once_each(spark, tmp_path):
         (tmp_path / folder / "part.csv").write_text(f"{header}\n0,{folder}" + "," * 21 + "\n")
     table = csv_files.parse_transactions(csv_files.read_delivered_files(spark, f"{tmp_path}/*/*.csv"))
     assert sorted(row.trans_num for row in table.collect()) == ["a", "b"]
+
+
+def test_single_file_without_a_required_column_leaves_the_table(spark, tmp_path):
+    import pytest
+
+    from cardsentry.plans import ingest
+    from cardsentry.session import output_path
+    from cardsentry.sources import sinks
+    from cardsentry.sources.tables import RAW_COLUMNS
+
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text(",".join(["", *RAW_COLUMNS]) + "\n0,only" + "," * 21 + "\n")
+    bad.write_text(",".join(["", *RAW_COLUMNS[:-1]]) + "\n0,lost" + "," * 20 + "\n")
+    assert [row.trans_num for row in ingest.load_csv_file(spark, str(good)).collect()] == ["only"]
+    version = sinks.latest_version(spark, output_path(spark, ingest.RAW_TABLE))
+    with pytest.raises(ValueError, match="is_fraud"):
+        ingest.load_csv_file(spark, str(bad))
+    assert sinks.latest_version(spark, output_path(spark, ingest.RAW_TABLE)) == version
