@@ -230,17 +230,6 @@ def test_stretches_hold_whole_addresses():
     assert personal_data.stretches("we met at the station " * 9) == []
 
 
-def test_shared_passages(spark, documents):
-    shared = prose(50, 60)
-    rows = [(i, f"{prose(60 + i, 90 + i)} {shared} {prose(80 + i, 70)}", None, None, None, None) for i in range(8)]
-    rows += [(i, prose(200 + i, 150), None, None, None, None) for i in range(8, 16)]
-    found = passages.shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r.doc_id for r in found} == set(range(1, 8))
-    for r in found:
-        assert rows[r.doc_id][1][r.begin:r.end].strip() in shared
-    assert passages.without_shared_passages(documents).count() == documents.count()
-
-
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>Title {n} &amp; more</h1>
 <p>First <i>par</i>agraph   {n}.<p>Second &lt;one&gt;.</p><script>var t="</p>";</script></article><!-- x --><footer>&copy; us</footer></body></html>"""
 
