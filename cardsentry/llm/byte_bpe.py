@@ -129,7 +129,8 @@ def _rank_path(folder: str | None) -> str:
 def encode_texts(documents: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """Replace the text column by ``ids``, the token ids of the whole text.
 
-    Null and empty texts have no ids.  All other columns and rows stay.
+    Null and empty texts have no ids.  All other columns and rows stay, but for a column
+    ``ids``, which is replaced.
     ``tokenizer_dir`` is a folder that every executor can read; by default the one
     that TOKENIZER_DIR names.
     """
@@ -138,7 +139,7 @@ def encode_texts(documents: DataFrame, text_col: str = "text", tokenizer_dir: st
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return [pa.ListArray.from_arrays(ends, np.concatenate(rows))]
 
-    return with_text_columns(documents, text_col, "ids array<int>", compute)
+    return with_text_columns(documents.drop("ids"), text_col, "ids array<int>", compute)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsentry.llm.textarrays import Block, text_blocks
-from cardsentry.session import checkpoint_dir
+from cardsentry.session import cut_lineage
 
 
 def with_text_columns(texts: DataFrame, text_col: str, fields: str,
@@ -50,10 +50,15 @@ def lowest_hashed(rows: DataFrame, id_col: str, size: int) -> DataFrame:
     return rows.orderBy(order, id_col).limit(size)
 
 
-def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Write a frame to the cluster's shared checkpoint folder and continue from the copy."""
-    checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+def on_whole_rows(documents: DataFrame, needed: Sequence[str], select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``select`` keeps or changes, with all columns of ``documents``.
+
+    ``select`` gets the needed columns and all others as one, ``others``, so whatever
+    columns it adds for itself can't clash with those of the documents.
+    """
+    others = [F.col(f"`{name}`") for name in documents.columns if name not in needed]
+    found = select(documents.select(*needed, F.struct(*others or [F.lit(0).alias("none")]).alias("others")))
+    return found.select(*[F.col(name) if name in needed else F.col("others")[name].alias(name) for name in documents.columns])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ context of the whole page, and keeps or drops it.
 The network learns from a bounded sample of the pages themselves.  Elements whose
 names say what they hold teach it.  Since real pages name things in many ways, the
 sample is varied: article elements are renamed and more blocks of the common
-kinds of boilerplate are put in.
+kinds of boilerplate are put in.  In further copies the names are hidden and tags are
+plain, so that words, links, lengths and the order of blocks must tell.
 """
 
 from __future__ import annotations
@@ -155,6 +156,21 @@ def _varied(blocks: list, others: list[str], rng: np.random.Generator) -> list:
     return out
 
 
+def _plain(blocks: list, rng: np.random.Generator) -> list:
+    """A page whose names tell nothing: the article is any plain element, and so may be what is around and in it."""
+    pick = lambda items: items[int(rng.integers(len(items)))]
+    random_name = "".join(chr(97 + int(x)) for x in rng.integers(0, 26, 3))
+    main = pick((("div",), ("section",), ("table", "tr", "td"), (f"div {random_name}",), ("div", f"div {random_name}"), ()))
+    paragraph, heading, around = pick((("p",), ("p",), ("div",), ())), pick((("h1",), ("h2",), ("div",))), rng.random() < 0.5
+
+    def hidden(element: str) -> tuple[str, ...]:
+        tag = element.split(" ")[0]
+        known = {"article": main, "p": paragraph, "h1": heading}
+        return known.get(tag) or (() if tag in known else ("div",) if around and tag in ("nav", "header", "footer", "aside", "main", "form") else (tag,))
+
+    return [(tuple(name for element in path for name in hidden(element)), text, linked, _is_main(path)) for path, text, linked in blocks]
+
+
 class BlockLabeller:
     """Keeps or drops each block of a page."""
 
@@ -203,6 +219,7 @@ def fit_labeller(pages: DataFrame, seed: int = 0) -> BlockLabeller:
     others = [text for blocks in sample for _, text, _ in blocks] or ["text"]
     labelled = [[(*block, _is_main(block[0])) for block in blocks] for blocks in sample]
     labelled += [_varied(blocks, others, rng) for blocks in sample for _ in range(2)]
+    labelled += [_plain(blocks, rng) for blocks in sample]
     labeller = BlockLabeller(seed)
     if labelled:
         labeller.fit([block_features([b[:3] for b in page]) for page in labelled], [np.array([b[3] for b in page], np.float32) for page in labelled], seed)

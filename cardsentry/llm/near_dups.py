@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.frames import connected_components, cut_lineage, with_text_columns
+from cardsentry.llm.frames import connected_components, cut_lineage, on_whole_rows, with_text_columns
 from cardsentry.llm.textarrays import Block, mix, text_blocks, windows, words
 
 SHINGLE_WORDS = 5
@@ -188,6 +188,10 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     another group.  Texts without words have no duplicates, and rows without an id
     can't stand for a group, so all of these stay.
     """
+    return on_whole_rows(documents, ["doc_id", "text"], _without_near_duplicates)
+
+
+def _without_near_duplicates(documents: DataFrame) -> DataFrame:
     first = _grouped(documents.select("doc_id", "text")).where("doc_id = component_id")
     # Several texts of one id can be in the same group; one of them stands for it.
     chosen = cut_lineage(first.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.*")

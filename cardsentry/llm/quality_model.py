@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.frames import with_text_columns
+from cardsentry.llm.frames import on_whole_rows, with_text_columns
 from cardsentry.llm.textarrays import Block, mix, word_starts, words
 
 PASSAGE_WORDS = 100
@@ -152,8 +152,8 @@ def score_quality(documents: DataFrame, model: AttentionModel, score_col: str =
 def without_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents whose text scores at least one half, with all their columns."""
     model = fit_quality_model(documents, labels)
-    scored = with_text_columns(documents, "text", "quality_score double", lambda block: [model.forward(*passage_features(block))["p"].astype(float)], keep_text=True)
-    return scored.where("quality_score >= 0.5").select(documents.columns)
+    probability = lambda block: [model.forward(*passage_features(block))["p"].astype(float)]
+    return on_whole_rows(documents, ["text"], lambda rows: with_text_columns(rows, "text", "score double", probability, keep_text=True).where("score >= 0.5"))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

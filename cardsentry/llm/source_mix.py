@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.llm.frames import cut_lineage
+from cardsentry.llm.frames import cut_lineage, on_whole_rows
 
 #: A dimension's target share of tokens is its own share to this power, then scaled to sum to 1.
 EVENNESS = 0.8
@@ -106,6 +106,10 @@ def mix_probabilities(documents: DataFrame, targets: dict[str, DataFrame] | None
 
 def sample_mix(documents: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
     """The sampled documents themselves, with all their columns."""
+    return on_whole_rows(documents, ["doc_id", "text", "source", "lang"], lambda rows: _sampled(rows, targets, seed))
+
+
+def _sampled(documents: DataFrame, targets: dict[str, DataFrame] | None, seed: int) -> DataFrame:
     keys = _with_cells(documents)
     cells = cut_lineage(keys.groupBy(*[F.col(f"mix_{name}").alias(name) for name in DIMENSIONS]).agg(F.sum("mix_tokens").alias("tokens")))
     factors = raked_factors(cells, targets).toDF(*[f"mix_{name}" for name in DIMENSIONS], "mix_probability")
