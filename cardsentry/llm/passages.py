@@ -28,6 +28,9 @@ WINDOW_BYTES = 16
 REACH = 60
 #: Shorter stretches are phrases, not passages.
 MIN_PASSAGE_WORDS = 50
+#: Words that equal chunks cover at least in every shared stretch of that length: 16 bytes are at most nine words,
+#: cuts agree from eight words within either end, and chunks have up to eight words.
+LEAST_EQUAL_WORDS = MIN_PASSAGE_WORDS - 9 - 2 * (CUT_WORDS - 1) - 2 * (CUT_WORDS - 1)
 
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 _PLACES = np.random.default_rng(12).integers(0, 2**63, 4 * CUT_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -44,6 +47,17 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
+def _earlier_equals(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How often each value occurs before in its text."""
+    order = np.lexsort((values, text))
+    place = np.arange(len(order))
+    opens = np.ones(len(order), bool)
+    opens[1:] = (values[order][1:] != values[order][:-1]) | (text[order][1:] != text[order][:-1])
+    counts = np.zeros(len(order), np.uint64)
+    counts[order] = place - np.maximum.accumulate(np.where(opens, place, 0)) if len(order) else 0
+    return counts
+
+
 def chunk_columns(block: Block) -> list:
     """Digests of the pairs of neighbouring chunks of each text, their first words, and word counts of the first chunk and the pair."""
     starts = word_starts(block)
@@ -64,6 +78,7 @@ def chunk_columns(block: Block) -> list:
     paired = np.flatnonzero(text[first[:-1]] == text[first[1:]])
     ends = np.searchsorted(first[paired], bounds).astype(np.int32)
     pairs = mix(digests[paired] * _PLACES[0] + digests[paired + 1])
+    pairs = mix(pairs + _earlier_equals(text[first[paired]], pairs) * _PLACES[1])
     counts = first[paired] - bounds[text[first[paired]]], sizes[paired], sizes[paired] + sizes[paired + 1]
     return [pa.ListArray.from_arrays(ends, values) for values in (pairs.view(np.int64), *(count.astype(np.int32) for count in counts))]
 
@@ -106,7 +121,8 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Returns one row per passage and document: ``doc_id``, ``first_doc_id`` (the smallest id
     that holds it), ``begin`` and ``end`` in characters, ``end`` exclusive, ``n_words`` and
     ``text_key`` (a hash of the text, which tells rows that share an id apart).  The first
-    holder and texts that share nothing have no rows, nor have repeats within one text.
+    holder and texts that share nothing have no rows.  What a text repeats counts as often
+    as an earlier text repeats it too: the second copy is compared with the second there.
     Letter case A-Z and the amount of white space don't matter.  Where parts of a
     passage have different first holders, each part has a row, and these may overlap; a
     passage can be missed if each few words of it stand in still earlier documents, always
@@ -122,7 +138,12 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
                .where(first != F.col("last")).drop("last"))
     repeats = chunks.join(holders, "digest").where(own != first).select(
         "doc_id", "text_key", "word", "size", "span", F.col("first.doc_id").alias("first_doc_id"), F.col("first.text_key").alias("first_key"),
-        (F.col("word") - F.col("first.word")).alias("shift")).distinct()
+        (F.col("word") - F.col("first.word")).alias("shift")).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "word"])
+    text = Window.partitionBy("doc_id", "text_key")
+    stretch = repeats.withColumn("stretch", F.col("word") + F.col("size") - F.sum("size").over(text.orderBy("word")))
+    within = Window.partitionBy("doc_id", "text_key", "stretch")
+    repeats = (stretch.withColumn("reach", F.max(F.col("word") + F.col("span")).over(within) - F.min("word").over(within))
+               .where(F.col("reach") >= LEAST_EQUAL_WORDS).drop("stretch", "reach"))
 
     # Neighbouring chunks that are neighbours in the first holder too make a run.
     pair = ["doc_id", "text_key", "first_doc_id", "first_key", "shift"]

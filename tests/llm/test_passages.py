@@ -34,7 +34,7 @@ def test_every_planted_passage_is_found_with_its_ends(spark):
 def test_covered_words_match_all_runs_of_fifty(spark):
     rng = random.Random(3)
     parts, short = [prose(i, rng.randint(50, 90)) for i in range(25)], [prose(100 + i, rng.randint(26, 49)) for i in range(9)]
-    texts = [(i, "\n".join(rng.choices(parts, k=rng.randint(0, 6)) if i % 2 else rng.choices(short, k=2))) for i in range(60)] + [(60, None), (61, ""), (None, parts[0] * 3), (4, prose(77, 60))]
+    texts = [(i, "\n".join(rng.sample(parts, rng.randint(0, 6)) if i % 2 else rng.sample(short, 2))) for i in range(60)] + [(60, None), (61, ""), (None, parts[0] * 3), (4, prose(77, 60))]
     fold = lambda text: re.findall(r"\S+", (text or "").lower())
     held, covered = {}, {}
     for key, text in texts:
@@ -57,7 +57,7 @@ def test_covered_words_match_all_runs_of_fifty(spark):
 
 def test_passages_are_cut_out_of_all_but_the_first(spark):
     shared = prose(5, 70)
-    texts = [(1, f"one {shared} end"), (2, f"two {shared} more"), (3, f"{shared} {shared}"), (4, None), (None, shared), (5, prose(9, 60))]
+    texts = [(1, f"one {shared} end"), (2, f"two {shared} more"), (3, f"{shared} {shared}"), (4, None), (6, "again and " * 300), (7, "again and " * 300), (None, shared), (5, prose(9, 60))]
     left = {(row.doc_id, row.text) for row in passages.without_shared_passages(frame(spark, texts)).collect()}
-    assert left == {(1, texts[0][1]), (2, "two  more"), (3, " "), (4, None), (None, shared), (5, texts[5][1])}
+    assert left == {(1, texts[0][1]), (2, "two  more"), (3, " " + shared), (4, None), (6, "again and " * 300), (7, " "), (None, shared), (5, prose(9, 60))}
     assert passages.shared_passages(frame(spark, [])).count() == 0
