@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.frames import cut_lineage, with_text_columns
@@ -115,6 +115,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays([pa.array(list(x)) for x in zip(*rows, strict=True)], names=["doc_id", "text_key", "place", "ahead", "near", "edges"])
 
 
+def text_key(text: Column) -> Column:
+    """A short hash that tells the texts of rows that share an id apart; short, since it goes with every chunk."""
+    return F.xxhash64(text).bitwiseAND(F.lit(2**24 - 1))
+
+
 def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least 50 words that a document with a smaller id also holds.
 
@@ -130,12 +135,13 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Rows without id or text are skipped, and equal rows count once.
     """
     texts = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
-             .withColumn("text_key", F.xxhash64("text")))
+             .withColumn("text_key", text_key(F.col("text"))))
     chunked = with_text_columns(texts, "text", "digest array<long>, word array<int>, size array<int>, span array<int>", chunk_columns)
     chunks = chunked.select("doc_id", "text_key", F.inline(F.arrays_zip("digest", "word", "size", "span")))
     own, first = F.struct("doc_id", "text_key"), F.struct("first.doc_id", "first.text_key")
-    holders = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "word")).alias("first"), F.max(own).alias("last"))
-               .where(first != F.col("last")).drop("last"))
+    # A text has each digest once, so two rows come from two texts.
+    holders = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "word")).alias("first"), F.count("*").alias("texts"))
+               .where("texts > 1").drop("texts"))
     repeats = chunks.join(holders, "digest").where(own != first).select(
         "doc_id", "text_key", "word", "size", "span", F.col("first.doc_id").alias("first_doc_id"), F.col("first.text_key").alias("first_key"),
         (F.col("word") - F.col("first.word")).alias("shift")).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "word"])
@@ -193,5 +199,5 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
             return "".join([*kept, text[at:]])
         return pd.Series([one(*pair) for pair in zip(text, spans, strict=True)], dtype=object)
 
-    joined = documents.join(spans, (documents.doc_id == spans.span_id) & (F.xxhash64(documents.text) == spans.span_key), "left")
+    joined = documents.join(spans, (documents.doc_id == spans.span_id) & (text_key(documents.text) == spans.span_key), "left")
     return joined.select(*[cut(documents.text, spans.spans).alias("text") if name == "text" else documents[name] for name in documents.columns])
