@@ -110,7 +110,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     else:
                         begin = max(at - REACH, low)
                         near, edges = hashes[begin:at][::-1], starts[begin:at + 1][::-1]
-                    rows.append((batch.column("doc_id")[row].as_py(), batch.column("text_key")[row].as_py(), place, ahead, near.view(np.int64), characters[edges] - origin))
+                    rows.append((batch.column("doc_id")[row].as_py(), batch.column("text_key")[row].as_py(), place, ahead, (near >> np.uint64(32)).astype(np.uint32).view(np.int32), (characters[edges] - origin).astype(np.int32)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(list(x)) for x in zip(*rows, strict=True)], names=["doc_id", "text_key", "place", "ahead", "near", "edges"])
 
@@ -163,7 +163,7 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = texts.join(asked, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).withColumn(
         "asked", F.transform("asked", lambda x: F.array(x["place"], x["ahead"].cast("int"))))
     around = cut_lineage(wanted.select("doc_id", "text_key", "text", "asked").withColumn("doc_id", F.col("doc_id").cast("long"))
-                         .mapInArrow(_surroundings, "doc_id long, text_key long, place long, ahead long, near array<long>, edges array<long>"))
+                         .mapInArrow(_surroundings, "doc_id long, text_key long, place long, ahead long, near array<int>, edges array<int>"))
 
     theirs = around.select(F.col("doc_id").alias("first_doc_id"), F.col("text_key").alias("first_key"), F.col("place").alias("first_place"), "ahead", F.col("near").alias("their_near"))
     both = (ends.withColumn("ahead", F.col("ahead").cast("int")).withColumn("first_place", (F.col("place") - F.col("shift")).cast("int"))
