@@ -42,8 +42,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_AT = r"(?:@|\bat\b\s*+[\])}>]?)\s*+"
-_HOST = r"[\w-]+(?:\s*+(?:\.|(?:[\[({<]\s*+)?\bdot\b\s*+[\])}>]?)\s*+[\w-]+)+"
+_AT = r"(?:@|\b(?i:at)\b\s*+[\])}>]?)\s*+"
+_HOST = r"[\w-]+(?:\s*+(?:\.|(?:[\[({<]\s*+)?\b(?i:dot)\b\s*+[\])}>]?)\s*+[\w-]+)+"
 _SPELLED = re.compile(rf"[\w.%+-]+\s*+(?:[\[({{<]\s*+)?{_AT}{_HOST}")
 _ANCHOR = re.compile(rf"[0-9]+|{_AT}{_HOST}")
 
