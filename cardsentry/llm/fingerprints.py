@@ -1,16 +1,15 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-A paragraph is hashed into a wide vector of small numbers and a text's
-fingerprint is the sum of its paragraphs' vectors, each component modulo a power
-of two.  The order of paragraphs doesn't matter, equal texts have equal
-fingerprints, and adding or subtracting a paragraph's vector inserts or deletes it.
-
-The vector has two parts.  Four components are bits of the whole paragraph's hash
-and tell texts apart.  The others come from its phrases: each phrase adds 0 or 1
-to every one of 60 components by a bit of its hash.  Two texts that share many
-phrases have similar components, so the cosine of these, after centring, measures
-how alike the texts are; its standard error is about 0.13.  Three components of 20
-bits share one long, so all sums are plain additions.
+A paragraph is hashed into a wide vector of numbers and a text's fingerprint is the
+sum of its paragraphs' vectors, each component modulo a power of two.  The order of
+paragraphs doesn't matter, equal texts have equal fingerprints, and adding or
+subtracting a paragraph's vector inserts or deletes it.
+
+The vector has two parts.  Sixteen components are bits of the whole paragraph's
+hashes and tell texts apart.  The others come from its overlapping runs of three
+words: each run adds 0 or 1 to every one of 64 components by a bit of its hash.  Two
+texts that share many runs have similar components, so the cosine of these, after
+centring, measures how alike the texts are; its standard error is about 0.12.
 
 Everything is built from column expressions.
 """
@@ -23,11 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARAGRAPH_END = "\n"
-PHRASE_END = r"[.,;:!?|]+\s+|\n+"
-LANE_BITS = 20
-LANES = 3
-_LANE_MASK = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+RUN_WORDS = 3
+#: Components from whole paragraphs, two for each hash, and from runs of words, one for each bit of a hash.
+EXACT, ALIKE = 16, 64
+#: Runs that are summed in eight-bit parts of a long before these are added up: no part can overflow.
+BATCH_RUNS = 127
 _HALF = (1 << 32) - 1
+_LOW_BITS = 0x0101010101010101
 #: Rows of one ordered stretch of ids, and the most stretches to look through per level.
 STRETCH_ROWS, MAX_FANOUT = 1000, 256
 
@@ -37,34 +39,53 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprint_vector(text: Column) -> Column:
-    """The fingerprint as an array of longs: 4 exact sums, number of phrases, 20 packed sums."""
+def _sum(values: Column, field: int, shift: int, mask: int) -> Column:
+    """Sum over an array of arrays of some bits of one field, modulo 2**32."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (
+        total + F.shiftrightunsigned(x[field], shift).bitwiseAND(F.lit(mask))).bitwiseAND(F.lit(_HALF)))
+
+
+def _spread_sum(hashes: Column, bit: int) -> Column:
+    """Sums of every eighth bit of the hashes from ``bit`` on, each in its own eight bits of one long."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(_LOW_BITS)))
+
 
-    def exact(pieces: Column, name: str, shift: int) -> Column:
-        return F.aggregate(pieces, F.lit(0).cast("long"), lambda total, p: (total + F.shiftrightunsigned(p[name], shift).bitwiseAND(F.lit(_HALF))).bitwiseAND(F.lit(_HALF)))
+def run_hashes(text: Column) -> Column:
+    """Hashes of all runs of three words within a paragraph; a shorter paragraph is one run."""
 
-    def packed(hashes: Column, shift: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftright(h, shift).bitwiseAND(F.lit(_LANE_MASK)))
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(RUN_WORDS)]))
 
-    return F.concat(
-        _once(F.transform(F.filter(F.split(text, PARAGRAPH_END), lambda p: p != ""),
-                          lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(F.lit(1), p).alias("b"))), lambda pieces: F.array(*[exact(pieces, name, shift) for name in "ab" for shift in (0, 32)])),
-        _once(F.transform(F.filter(F.split(text, PHRASE_END), lambda p: p != ""), lambda p: F.xxhash64(p)),
-              lambda hashes: F.array(F.size(hashes).cast("long"), *[packed(hashes, shift) for shift in range(LANE_BITS)])))
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p.rlike(r"[^\x20\x09-\x0D]"))
+    return F.flatten(F.transform(paragraphs, lambda p: _once(F.filter(F.split(p, WHITE_SPACE), lambda w: w != ""), runs)))
+
+
+def _bit_counts(hashes: Column) -> Column:
+    """For each of 64 bits, how many of the hashes have it."""
+    batches = F.transform(F.sequence(F.lit(0), F.floor(F.size(hashes) / BATCH_RUNS).cast("int")),
+                          lambda i: F.slice(hashes, i * BATCH_RUNS + 1, F.lit(BATCH_RUNS)))
+    sums = F.transform(batches, lambda batch: F.array(*[_spread_sum(batch, bit) for bit in range(8)]))
+    return _once(sums, lambda parts: F.array(*[_sum(parts, bit % 8, bit - bit % 8, 255) for bit in range(ALIKE)]))
+
+
+def fingerprint_vector(text: Column) -> Column:
+    """The fingerprint as an array of longs: 16 sums of paragraph hashes, the number of runs, 64 sums of their bits."""
+    paragraphs = F.transform(F.filter(F.split(text, PARAGRAPH_END), lambda p: p != ""),
+                             lambda p: F.array(*[F.xxhash64(F.lit(i), p) for i in range(EXACT // 2)]))
+    exact = _once(paragraphs, lambda hashes: F.array(*[_sum(hashes, i // 2, 32 * (i % 2), _HALF) for i in range(EXACT)]))
+    alike = _once(run_hashes(text), lambda hashes: F.concat(F.array(F.size(hashes).cast("long")), _bit_counts(hashes)))
+    return F.concat(exact, alike)
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
     """Fingerprint vector after inserting (``sign`` 1) or deleting (-1) the paragraphs of another."""
-    exact = F.zip_with(F.slice(left, 1, 4), F.slice(right, 1, 4), lambda a, b: (a + sign * b).bitwiseAND(F.lit(_HALF)))
-    rest = F.zip_with(F.slice(left, 5, LANE_BITS + 1), F.slice(right, 5, LANE_BITS + 1), lambda a, b: a + sign * b)
-    return F.concat(exact, rest)
+    return F.zip_with(left, right, lambda a, b: (a + sign * b).bitwiseAND(F.lit(_HALF)))
 
 
 def _components(vector: Column) -> Column:
-    """The 60 phrase components, centred: phrases whose bit is 1 minus those whose bit is 0."""
-    lane = (1 << LANE_BITS) - 1
-    return F.flatten(F.transform(F.slice(vector, 6, LANE_BITS), lambda x: F.array(*[
-        (2 * F.shiftright(x, LANE_BITS * i).bitwiseAND(F.lit(lane)) - vector[4]).cast("double") for i in range(LANES)])))
+    """The components of the runs, centred: runs whose bit is 1 minus those whose bit is 0."""
+    return F.transform(F.slice(vector, EXACT + 2, ALIKE), lambda x: (2 * x - vector[EXACT]).cast("double"))
 
 
 def _dot(a: Column, b: Column) -> Column:
