@@ -120,6 +120,17 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(2**24 - 1))
 
 
+def _packed(key: Column, word: Column, size: Column, span: Column) -> Column:
+    """Text key, first word and the sizes of both chunks in one long, ordered by key and word: it is shuffled with every chunk."""
+    return F.shiftleft(key.cast("long"), 38) + F.shiftleft(word.cast("long"), 8) + F.shiftleft(size.cast("long"), 4) + (span - size)
+
+
+def _unpacked(place: Column) -> dict[str, Column]:
+    bits = lambda shift, width: F.shiftright(place, shift).bitwiseAND(F.lit((1 << width) - 1))
+    size = bits(4, 4).cast("int")
+    return {"text_key": F.shiftright(place, 38), "word": bits(8, 30).cast("int"), "size": size, "span": size + bits(0, 4).cast("int")}
+
+
 def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least 50 words that a document with a smaller id also holds.
 
@@ -137,14 +148,15 @@ def shared_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = (documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
              .withColumn("text_key", text_key(F.col("text"))))
     chunked = with_text_columns(texts, "text", "digest array<long>, word array<int>, size array<int>, span array<int>", chunk_columns)
-    chunks = chunked.select("doc_id", "text_key", F.inline(F.arrays_zip("digest", "word", "size", "span")))
-    own, first = F.struct("doc_id", "text_key"), F.struct("first.doc_id", "first.text_key")
+    chunks = chunked.select("doc_id", "text_key", F.inline(F.arrays_zip("digest", "word", "size", "span"))).select(
+        "digest", "doc_id", _packed(F.col("text_key"), F.col("word"), F.col("size"), F.col("span")).alias("place"))
     # A text has each digest once, so two rows come from two texts.
-    holders = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "word")).alias("first"), F.count("*").alias("texts"))
+    holders = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("texts"))
                .where("texts > 1").drop("texts"))
-    repeats = chunks.join(holders, "digest").where(own != first).select(
-        "doc_id", "text_key", "word", "size", "span", F.col("first.doc_id").alias("first_doc_id"), F.col("first.text_key").alias("first_key"),
-        (F.col("word") - F.col("first.word")).alias("shift")).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "word"])
+    own, first = _unpacked(F.col("place")), _unpacked(F.col("first.place"))
+    repeats = chunks.join(holders, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (own["text_key"] != first["text_key"])).select(
+        "doc_id", *[value.alias(name) for name, value in own.items()], F.col("first.doc_id").alias("first_doc_id"), first["text_key"].alias("first_key"),
+        (own["word"] - first["word"]).alias("shift")).repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "word"])
     text = Window.partitionBy("doc_id", "text_key")
     stretch = repeats.withColumn("stretch", F.col("word") + F.col("size") - F.sum("size").over(text.orderBy("word")))
     within = Window.partitionBy("doc_id", "text_key", "stretch")
