@@ -4,9 +4,9 @@ Each rule compares one percentage of a text with a cutoff.  Labelled texts give,
 per stratum (language), how many good and bad texts each cutoff would reject.  A
 cutoff is certified when an exact binomial test shows that it rejects at most the
 allowed share of good texts.  Cutoffs are tested from the loosest on and testing
-stops at the first failure, so the tests of one rule need no correction; the
-allowed share and error are divided by the number of rules (Bonferroni).  Of the
-certified cutoffs each rule takes the one that rejects most bad texts net of good
+stops at the first failure, so the tests of one rule need no correction.  The allowed
+share is divided by the number of rules, and the error by the number of rules and strata
+(Bonferroni), so all cutoffs of all strata hold together.  Of the certified cutoffs each rule takes the one that rejects most bad texts net of good
 ones.  A stratum with too few labelled texts for a proof gets no cutoffs.
 """
 
@@ -96,8 +96,8 @@ def is_certified(rejected: int, good: int, share: float, error: float) -> bool:
     return bool(np.exp(logs - logs.max()).sum() * np.exp(logs.max()) <= error)
 
 
-def _cutoffs(levels: pd.DataFrame) -> pd.DataFrame:
-    """Certified cutoffs of one stratum from its labelled texts by rule and percentage."""
+def _cutoffs(levels: pd.DataFrame, error: float) -> pd.DataFrame:
+    """Certified cutoffs of one stratum from its labelled texts by rule and percentage; ``error`` is that of each rule."""
     out = {"stratum": levels["stratum"].iloc[0]}
     for rule in RULES:
         own = levels[levels["rule"] == rule].sort_values("level", ascending=False)
@@ -105,7 +105,7 @@ def _cutoffs(levels: pd.DataFrame) -> pd.DataFrame:
         out[rule] = None
         for level, n_good, n_bad in zip(own["level"], own["good"], own["bad"], strict=True):
             lost, caught = lost + int(n_good), caught + int(n_bad)
-            if not is_certified(lost, good, MAX_FALSE_REJECTION / len(RULES), MAX_ERROR / len(RULES)):
+            if not is_certified(lost, good, MAX_FALSE_REJECTION / len(RULES), error):
                 break
             if caught - lost > best:
                 best, out[rule] = caught - lost, level
@@ -119,7 +119,8 @@ def rule_cutoffs(counts: DataFrame, labels: DataFrame) -> DataFrame:
     levels = (counts.join(quality, "doc_id").select("stratum", "quality", rules.alias("r"))
               .groupBy("stratum", "r.rule", "r.level")
               .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    return levels.groupBy("stratum").applyInPandas(_cutoffs, "stratum string, " + ", ".join(f"{r} long" for r in RULES))
+    strata = levels.select("stratum").distinct().count()
+    return levels.groupBy("stratum").applyInPandas(lambda own: _cutoffs(own, MAX_ERROR / (len(RULES) * max(1, strata))), "stratum string, " + ", ".join(f"{r} long" for r in RULES))
 
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
