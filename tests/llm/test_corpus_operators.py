@@ -228,6 +228,11 @@ def test_stretches_hold_whole_addresses():
     (low, high), = personal_data.stretches(text)
     assert long in text[low:high] and len(text) > high - low
     assert personal_data.stretches("we met at the station " * 9) == []
+    # An address made up for the test.
+    capitals = "ann [AT] mail [DOT] example [DOT] com"
+    text = f"{prose(1, 40)} {capitals} {prose(2, 40)}"
+    (low, high), = personal_data.stretches(text)
+    assert capitals in text[low:high]
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>Title {n} &amp; more</h1>
