@@ -51,10 +51,11 @@ def load_csv_file(spark: SparkSession, path: str) -> DataFrame:
     """
     configure(spark)
     lines = csv_files.read_delivered_files(spark, path)
-    missing = sorted({name for row in csv_files.required_columns_report(lines).collect() for name in row.missing})
+    first = csv_files.header_lines(lines)
+    missing = sorted({name for row in csv_files.required_columns_report(first).collect() for name in row.missing})
     if missing:
         raise ValueError(f"{path} lacks these columns: {', '.join(missing)}")
-    table = spark.read.parquet(sinks.publish(csv_files.parse_transactions(lines), output_path(spark, RAW_TABLE)))
+    table = spark.read.parquet(sinks.publish(csv_files.parse_transactions(lines, first), output_path(spark, RAW_TABLE)))
     found = dataset_profile(table, RAW_TABLE, ts="trans_date_trans_time").first()
     log.info("loaded %d rows with %d frauds (rate %s) from %s", found.n_rows, found.n_frauds, found.fraud_rate, path)
     return table

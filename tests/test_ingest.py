@@ -189,3 +189,13 @@ def test_single_file_without_a_required_column_leaves_the_table(spark, tmp_path)
     with pytest.raises(ValueError, match="is_fraud"):
         ingest.load_csv_file(spark, str(bad))
     assert sinks.latest_version(spark, output_path(spark, ingest.RAW_TABLE)) == version
+
+
+def test_lines_of_a_file_are_parsed_once_and_not_exchanged(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(["", *RAW_COLUMNS]) + "\n0,only" + "," * 21 + "\n")
+    lines = csv_files.read_delivered_files(spark, str(tmp_path))
+    table = csv_files.parse_transactions(lines, csv_files.header_lines(lines))
+    assert [row.trans_num for row in table.collect()] == ["only"]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
+    assert plan.count("from_csv") <= 3  # the header for its check, the header for its places, the line
