@@ -83,3 +83,11 @@ def test_rows_digest_ignores_order_only(staged):
     assert ds.rows_digest(rows.repartition(7), staged.repartition(5)) == digest
     assert ds.rows_digest(rows.union(rows.limit(1)), staged) != digest
     assert ds.rows_digest(rows.replace(1, 0, "is_fraud"), staged) != digest
+
+
+def test_deciles_are_exact_with_crowded_values(spark):
+    # Made-up numbers: half of them equal, the others all different.
+    values = [5.0] * 500 + [i / 7 for i in range(500)]
+    rows = spark.createDataFrame([(v, None) for v in values] + [(None, None)], "x double, nothing double")
+    values.sort()
+    assert ds._exact_deciles(rows, n_ranges=16) == {"x": sorted({values[k * 100 - 1] for k in range(1, 10)}), "nothing": []}
