@@ -104,3 +104,13 @@ def test_scheduled_run_sets_bad_rows_aside_and_alerts_once(spark, odd):
     assert new.count() == new.select("trans_num").distinct().count()
     runs = spark.read.parquet(output_path(spark, "pipeline_runs")).orderBy("run_at", ascending=False)
     assert {r.status for r in runs.limit(2).collect()} == {"scored"}
+
+
+def test_large_fits_run_one_by_one(spark, monkeypatch):
+    import threading
+
+    from cardsentry.plans import modeling
+
+    threads = lambda: set(modeling._in_parallel(lambda _: threading.get_ident(), list(range(8)), spark.range(10)))
+    monkeypatch.setattr(modeling, "ROWS_FIT_ALONE", 10)
+    assert len(threads()) == 1
