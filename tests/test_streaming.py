@@ -1,6 +1,8 @@
 import collections
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cardsentry.operators import features as feat
@@ -134,3 +136,26 @@ def test_streams_over_an_empty_landing_folder(spark, odd):
     assert velocity.run(spark, landing, raw.schema).count() == 0
     gate = quality_gate.run(spark, landing, raw.schema).first()
     assert (gate.total_rows, gate.unique_transactions, gate.passed) == (0, 0, True)
+
+
+def test_many_cards_are_looked_up_together():
+    """One call handles all cards of a group, late rows, ties and missing amounts included."""
+    from cardsentry.streaming import arrival_features as af
+
+    # Transactions made up for the test.
+    rng, n = np.random.default_rng(5), 400
+    rows = pd.DataFrame({af.CARD_KEY: rng.integers(0, 4, n).astype(float), af.CARD_NULL: False, af.MICROS: rng.integers(0, 900, n) * 3_600_000_000,
+                         "transaction_id": rng.integers(0, n, n).astype(str), "transaction_amount": np.where(rng.random(n) < 0.2, np.nan, rng.integers(1, 90, n))})
+    rows["_arrived"] = rows[af.MICROS] + rng.integers(0, 4, n) * 100_000_000_000
+    rows = rows.assign(**{tie: rng.random(n) for tie in af._TIES})
+    found = af.look_back(rows, rows[:0]).sort_index()
+
+    order = lambda r: (r[2], r[3], -np.inf if np.isnan(r[4]) else r[4], *r[5:])
+    plain = list(rows.itertuples(index=False, name=None))
+    for row, got in zip(plain, found.itertuples(index=False), strict=True):
+        seen = [r for r in plain if r[0] == row[0] and r[5] <= row[5]]
+        earlier = sorted(order(r) for r in seen if order(r) < order(row))
+        largest = max((r[2] for r in earlier), default=-np.inf)
+        assert [got.txns_last_24h, got.txns_last_7d] == [sum(0 <= row[2] - r[2] <= h for r in seen) - 1 for h in af.VELOCITY_HORIZONS.values()]
+        assert got[-2] is pd.NA if not earlier else got[-2] == earlier[-1][0]
+        assert np.isnan(got[-1]) if largest == -np.inf else got[-1] == largest
