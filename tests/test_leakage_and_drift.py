@@ -55,6 +55,11 @@ def test_later_rows_change_no_leak_free_training_value(spark, staged, leak_free)
     assert training(with_leak_free_features(changed, CUTOFF).toPandas()) == training(leak_free)
 
 
+def test_leak_free_features_write_no_copy_of_the_rows(staged, monkeypatch):
+    monkeypatch.setattr(type(staged), "checkpoint", lambda *args, **kwargs: pytest.fail("the rows were written on the way"))
+    assert "leak_free_merchant_fraud_rate" in with_leak_free_features(staged, CUTOFF).columns
+
+
 def plain_drift(base, new):
     """Population stability over deciles of ``base`` for numbers, over values for the rest."""
     number = any(isinstance(v, (int, float)) and not isinstance(v, bool) for v in [*base, *new])
