@@ -114,3 +114,18 @@ def test_large_fits_run_one_by_one(spark, monkeypatch):
     threads = lambda: set(modeling._in_parallel(lambda _: threading.get_ident(), list(range(8)), spark.range(10)))
     monkeypatch.setattr(modeling, "ROWS_FIT_ALONE", 10)
     assert len(threads()) == 1
+
+
+def test_forest_learns_from_the_numbers_that_the_saved_stages_give(split, monkeypatch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    from cardsentry.operators.forest import ForestModel
+
+    given = []
+    monkeypatch.setattr(mdl, "grow", lambda rows, *args, **kwargs: given.append(rows) or ForestModel())
+    model = mdl.train_classifier(split[0], "full_features")
+    assert given[0].schema["_features"].dataType.simpleString() == "array<double>"
+    rows = split[0].where("is_fraud IN (0, 1)")
+    saved = PipelineModel(model.stages[:-1]).transform(rows).select(vector_to_array("_features"))
+    assert sorted(row._features for row in given[0].collect()) == sorted(row[0] for row in saved.collect())
